@@ -46,8 +46,8 @@ def _random_book(spark, n=600, seed=7):
     return spark.createDataFrame(rows, books.BOOK_DDL)
 
 
-@pytest.mark.parametrize("split_rows", [1_000_000, 5, 50])
-def test_skew_safe_path_equals_plain_window(spark, split_rows):
+@pytest.mark.parametrize("split_rows,piece", [(1_000_000, 4096), (5, 4096), (50, 2), (None, 1)])
+def test_skew_safe_path_equals_plain_window(spark, split_rows, piece):
     df = clean_quotes(_random_book(spark))
     w = Window.partitionBy("stock_id", "time_id").orderBy("seconds_in_bucket", "seq")
     w6 = w.rowsBetween(-5, 0)
@@ -56,7 +56,7 @@ def test_skew_safe_path_equals_plain_window(spark, split_rows):
         "seq", F.avg(F.col("ask_price1") - F.col("bid_price1")).over(w6).alias("a"),
         F.stddev_samp(mid).over(w6).alias("v"), (mid - F.lag(mid).over(w)).alias("pc"),
     )
-    fast = R.rolling_features(df, split_rows=split_rows).select(
+    fast = R.rolling_features(df, split_rows=split_rows, piece=piece).select(
         "seq", F.col("avg_spread_rolling").alias("a"), F.col("volatility").alias("v"), F.col("price_change").alias("pc")
     )
 
