@@ -27,17 +27,36 @@ def row_counts(df: DataFrame, cap: int = 1_000_000) -> DataFrame:
     )
 
 
-def market_overview(df: DataFrame) -> DataFrame:
-    """Mean level-1 and level-2 spreads and exact distinct counts of
-    instruments and buckets, over all rows as given."""
-    return df.agg(
-        F.avg(qc.spread()).alias("avg_spread1"),
-        F.avg(qc.spread_lvl2()).alias("avg_spread2"),
+def _per_series(df: DataFrame) -> DataFrame:
+    """Spread sums and counts per (stock_id, time_id): a map-side combined
+    pre-aggregation that leaves one row per series, so that distinct counts
+    run over series instead of expanding every book row."""
+    s1, s2 = qc.spread(), qc.spread_lvl2()
+    return df.groupBy("stock_id", "time_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(s1).alias("_s1"), F.count(s1).alias("_n1"),
+        F.sum(s2).alias("_s2"), F.count(s2).alias("_n2"),
+    )
+
+
+def overview(df: DataFrame) -> DataFrame:
+    """`total_rows`, mean level-1 and level-2 spreads, and exact distinct
+    instruments and buckets, in one pass over the book."""
+    return _per_series(df).agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.try_divide(F.sum("_s1"), F.sum("_n1")).alias("avg_spread1"),
+        F.try_divide(F.sum("_s2"), F.sum("_n2")).alias("avg_spread2"),
         F.countDistinct("stock_id").alias("unique_stocks"),
         F.countDistinct("time_id").alias("unique_times"),
     )
 
 
+def market_overview(df: DataFrame) -> DataFrame:
+    """Mean level-1 and level-2 spreads and exact distinct counts of
+    instruments and buckets, over all rows as given."""
+    return overview(df).drop("total_rows")
+
+
 def approx_market_overview(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """`market_overview` with HyperLogLog++ distinct counts (relative standard
     deviation `rsd`): one pass with fixed-size sketches instead of the

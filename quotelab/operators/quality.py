@@ -15,30 +15,32 @@ from pyspark.sql import functions as F
 from quotelab.functions import quote_columns as qc
 
 
-def _flag(cond) -> F.Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
-
-
 def book_validation_summary(book: DataFrame, instruments: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row of data-quality counts over all book rows.
 
-    The book is reduced per (stock_id, time_id) series in one pass: row
-    counts, distinct deliveries (`seq`) and the condition counts. Only those
-    per-series rows meet the reference tables, to find unknown instruments
-    and buckets, before the final sum.
+    The book is reduced per delivery (`seq`, collapsing repeated copies
+    map-side) and then per (stock_id, time_id) series: row counts, distinct
+    deliveries and the condition counts. Only those per-series rows meet the
+    reference tables, to find unknown instruments and buckets, before the
+    final sum. No distinct-count expansion of the book is needed.
     """
     prices = ["bid_price1", "ask_price1", "bid_price2", "ask_price2"]
     pos = (F.col("bid_price1") > 0) & (F.col("ask_price1") > 0)
-    per_series = book.groupBy("stock_id", "time_id").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.countDistinct("seq").alias("distinct_seq"),
-        _flag(F.col("stock_id").isNull()).alias("missing_stock"),
-        _flag(qc.bad_price("bid_price1")).alias("bad_bid"),
-        _flag(qc.bad_price("ask_price1")).alias("bad_ask"),
-        _flag(pos & (F.col("ask_price1") < F.col("bid_price1"))).alias("crossed"),
-        _flag((F.col("bid_size1") == 0) & (F.col("ask_size1") == 0)).alias("zero_depth"),
-        _flag(F.col("bid_price2").isNull() | F.col("ask_price2").isNull()).alias("missing_level2"),
-        _flag(F.greatest(*[F.isnan(c) for c in prices])).alias("nan_price"),
+    # One row per delivery (seq) and series, collapsed map-side.
+    per_delivery = book.groupBy("stock_id", "time_id", "seq").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("stock_id").isNull()).alias("missing_stock"),
+        F.count_if(qc.bad_price("bid_price1")).alias("bad_bid"),
+        F.count_if(qc.bad_price("ask_price1")).alias("bad_ask"),
+        F.count_if(pos & (F.col("ask_price1") < F.col("bid_price1"))).alias("crossed"),
+        F.count_if((F.col("bid_size1") == 0) & (F.col("ask_size1") == 0)).alias("zero_depth"),
+        F.count_if(F.col("bid_price2").isNull() | F.col("ask_price2").isNull()).alias("missing_level2"),
+        F.count_if(F.greatest(*[F.isnan(c) for c in prices])).alias("nan_price"),
+    )
+    flags = ["missing_stock", "bad_bid", "bad_ask", "crossed", "zero_depth", "missing_level2", "nan_price"]
+    distinct_seq = per_delivery.agg(F.countDistinct("seq")).scalar()
+    per_series = per_delivery.groupBy("stock_id", "time_id").agg(
+        F.sum("n").alias("total_rows"), *[F.sum(f).alias(f) for f in flags]
     )
     known_stock = instruments.select("stock_id").distinct().withColumn("_known_stock", F.lit(True))
     known_time = sessions.select("time_id").distinct().withColumn("_known_time", F.lit(True))
@@ -49,7 +51,7 @@ def book_validation_summary(book: DataFrame, instruments: DataFrame, sessions: D
     ]
     out = tagged.agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
-        F.coalesce(F.sum("distinct_seq"), F.lit(0)).cast("bigint").alias("_distinct"),
+        distinct_seq.cast("bigint").alias("_distinct"),
         F.coalesce(
             F.sum(F.when(F.col("stock_id").isNotNull() & F.col("_known_stock").isNull(), F.col("total_rows"))),
             F.lit(0),

@@ -118,13 +118,7 @@ def seconds_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overview_row(df: DataFrame) -> DataFrame:
-    return df.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.avg(F.col("ask_price1") - F.col("bid_price1")).alias("avg_spread1"),
-        F.avg(F.col("ask_price2") - F.col("bid_price2")).alias("avg_spread2"),
-        F.countDistinct("stock_id").alias("unique_stocks"),
-        F.countDistinct("time_id").alias("unique_times"),
-    )
+    return P.overview(df)
 
 
 def _profile_report(overview: DataFrame, nulls: DataFrame, path: str) -> None:

@@ -243,14 +243,27 @@ def rolling_tables(spark: SparkSession, source: str, paths: StreamPaths, availab
     rows_path = paths.table(ROWS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows_path}/{BATCH}={batch_id}")
-        touched = batch.select("time_id").distinct()
+        # Rows are kept by (bucket, batch): a replayed batch overwrites only
+        # its own partitions, and a bucket is re-read by partition pruning.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        (
+            batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("time_id", BATCH).parquet(rows_path)
+        )
+        # The buckets one micro-batch touches: a short list of keys.
+        touched = [r[0] for r in batch.select("time_id").distinct().collect()]
+        batch.unpersist()
+        if not touched:
+            return
         received = (
-            spark.read.schema(T.StructType(stream.schema.fields + [T.StructField(BATCH, T.LongType())]))
+            spark.read.schema(T.StructType(
+                [f for f in stream.schema.fields if f.name != "time_id"]
+                + [T.StructField("time_id", T.LongType()), T.StructField(BATCH, T.LongType())]
+            ))
             .parquet(rows_path)
-            .filter(F.col(BATCH) <= batch_id)
+            .filter(F.col("time_id").isin(touched) & (F.col(BATCH) <= batch_id))
             .drop(BATCH)
-            .join(touched, "time_id", "left_semi")
         )
         frame = rolling_frame(clean_quotes(received)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
