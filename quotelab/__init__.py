@@ -7,8 +7,9 @@ by volatility, cluster buckets into market regimes with MLlib, and produce
 dashboard tables, data-quality counts and text reports.
 
 Every function takes and returns Spark DataFrames; the caller owns the
-SparkSession. Nothing is collected to the driver except K-Means centres and
-a handful of scalar statistics.
+SparkSession. Nothing is collected to Spark's driver except K-Means centres,
+a few scalar statistics and, in the live jobs, the list of buckets a
+micro-batch touched.
 """
 
 __version__ = "0.1.0"

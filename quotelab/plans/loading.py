@@ -9,7 +9,7 @@ from quotelab.operators.sampling import head_rows
 from quotelab.plans import common
 from quotelab.sources.book import read_by_stock, write_by_stock
 
-# Reference SQL (DuckDB) over views named after the tables.
+# SQL statements of the results (DuckDB dialect), over views named after the tables.
 READ_BOOK_SQL = "SELECT * FROM book_snapshots"
 
 TAG_SOLO_BOOK_SQL = """

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-import math
+import contextlib
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def test_extra_columns_pass_through(spark):
 
 def test_stock_folders_round_trip(spark, scratch):
     df = books.book(spark).withColumn("stock_id", F.col("stock_id").cast("bigint"))
-    df = df.union(df.limit(2)).union(spark.createDataFrame(
+    df = df.union(df.filter("seq <= 2")).union(spark.createDataFrame(
         [(20, None, 5, 9, 1.0, 2.0, 1.0, 2.0, 1, 1)], books.BOOK_DDL).withColumn(
             "stock_id", F.col("stock_id").cast("bigint")))
     path = f"{scratch}/by_stock"
@@ -91,12 +92,14 @@ def test_stock_folders_round_trip(spark, scratch):
     back = read_by_stock(spark, path, schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     one = read_by_stock(spark, path, schema).filter(F.col("stock_id") == 1)
-    assert "PartitionFilters: [isnotnull(stock_id" in one._jdf.queryExecution().executedPlan().toString()
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        one.explain()
+    assert "PartitionFilters: [isnotnull(stock_id" in plan.getvalue()
     assert one.count() == 3
 
 
 def test_read_book_real_table(spark, sf001):
     df = read_book(spark, f"{sf001}/book_snapshots.parquet")
     assert df.columns[:4] == ["seq", "stock_id", "time_id", "seconds_in_bucket"]
-    assert not any(math.isnan(0.0) for _ in [])
     assert df.count() > 0
