@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 FEATURES = ("mean_spread", "mean_volatility", "mean_price_change")
 # Names of the three regimes, from calmest to most stressed.
 REGIME_NAMES = ("Calm", "Active", "Stress")
-# Fixed partitioning of the fit input, so that MLlib sees the same row order
-# whatever the partitioning of the book was.
-FIT_PARTITIONS = 8
+# The fit input is hash-partitioned on its key into one partition per this
+# many rows (at most spark.sql.shuffle.partitions) and sorted within
+# partitions, so that MLlib sees the same row order whatever the
+# partitioning of the book was.
+ROWS_PER_FIT_PARTITION = 100_000
 MAX_REFINE_STEPS = 100
 
 
@@ -120,6 +122,7 @@ def cluster_sessions(
     cols: Sequence[str] = FEATURES,
     key: Sequence[str] = ("time_id",),
     max_iter: int = 20,
+    partitions: int | None = None,
 ) -> Clustering:
     """Cluster rows of `features` (one per bucket, or per instrument and
     bucket) into at most `k` regimes.
@@ -129,8 +132,11 @@ def cluster_sessions(
     `NoCompleteSessionError` when there is no row.
     """
     cols = list(cols)
+    if partitions is None:
+        cap = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(cap, -(-features.count() // ROWS_PER_FIT_PARTITION)))
     prepared = (
-        features.repartition(FIT_PARTITIONS, *key)
+        features.repartition(partitions, *key)
         .sortWithinPartitions(*key)
         .cache()
     )
