@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from quotelab.llm import (
     byte_bpe,
     exact_dedup,
+    jaccard_join,
     language_id,
+    lattice_lm,
     packing,
     pii,
     pu_quality,
     quality_rules,
+    repeated_passages,
 )
 from quotelab.llm.sampling import fold
 from quotelab.sources.paths import table_path
@@ -48,6 +51,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents; a tenth takes no part in learning."""
+    return lattice_lm.score_documents(documents(spark, data_dir), fold("doc_id", 10) == 0)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted languages; a quarter of the documents takes no part in fitting."""
     docs = documents(spark, data_dir)
@@ -57,6 +65,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return jaccard_join.near_duplicates(documents(spark, data_dir), size=3, percent=90)
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without passages that occur elsewhere."""
+    found = repeated_passages.remove_repeats(documents(spark, data_dir))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
     pieces = packing.token_pieces(documents(spark, data_dir))

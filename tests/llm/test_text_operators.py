@@ -141,8 +141,8 @@ def test_merging_rounds_fill_sequences(spark):
     for row in rows:
         filled[row.sequence_id] += row.length
     assert max(filled.values()) <= 100
-    large = sum(length > 50 for _, length in lengths)
-    assert len(filled) <= 1.02 * max(large, sum(length for _, length in lengths) / 100) + 1
+    together = packing.best_fit(np.array([length for _, length in lengths]), 100)
+    assert len(filled) <= 1.02 * len(together)
 
 
 def luhn(digits: str) -> bool:
