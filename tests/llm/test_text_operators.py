@@ -133,8 +133,8 @@ def test_packing_places_every_token_once(docs, texts):
 
 def test_merging_rounds_fill_sequences(spark):
     draw = random.Random(1)
-    lengths = [(i, draw.randint(1, 90)) for i in range(3000)]
-    pieces = spark.createDataFrame(lengths, "doc_id long, length long").repartition(20)
+    lengths = [(i, draw.randint(1, 90)) for i in range(9000)]
+    pieces = spark.createDataFrame(lengths, "doc_id long, length long").repartition(9)
     rows = packing.pack(pieces, capacity=100).collect()
     assert sorted((row.doc_id, row.length) for row in rows) == lengths
     filled = Counter()
