@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.llm.chunks import Chunk, chunks, mixed
@@ -37,7 +37,9 @@ from quotelab.llm.components import components
 from quotelab.llm.storage import written
 
 PARTS = 3
-SUMMARY_CELLS = 256
+#: Summary of a set: one bit for each of 512 cells, set where an odd number of
+#: n-grams falls. Two sets differ in at least as many n-grams as bits.
+SUMMARY = [f"bits_{i}" for i in range(8)]
 
 
 def shingle_sets(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,10 +137,11 @@ def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n = len(chunk)
                 text_of, found = shingle_sets(chunk, size)
                 sizes = np.bincount(text_of, minlength=n)
-                keys, cells = np.zeros(n, np.uint64), np.zeros(n * SUMMARY_CELLS, np.uint64)
+                keys = np.zeros(n, np.uint64)
                 np.add.at(keys, text_of, mixed(found))
-                np.add.at(cells, text_of * SUMMARY_CELLS + (found >> np.uint64(56)).astype(np.int64), mixed(found))
-                cells = (cells >> np.uint64(20)).astype(np.uint8).reshape(n, SUMMARY_CELLS)
+                cell = text_of * 64 * len(SUMMARY) + (found >> np.uint64(55)).astype(np.int64)
+                odd = np.bincount(cell, minlength=n * 64 * len(SUMMARY)) % 2 == 1
+                bits = np.packbits(odd).view(np.int64).reshape(n, len(SUMMARY))
                 parts = list(_signatures(text_of, found, sizes, percent))
                 of, values = (np.concatenate(x) for x in zip(*parts)) if parts else (text_of, found)
                 yield pa.RecordBatch.from_arrays(
@@ -147,28 +150,26 @@ def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         pa.array(sizes, pa.int64()),
                         pa.array(mixed(keys + sizes.astype(np.uint64)).view(np.int64)),
                         _lists(of, values, n),
-                        pa.array([row.tobytes() for row in cells], pa.binary()),
+                        *map(pa.array, bits.T.copy()),
                     ],
-                    ["doc_id", "n_shingles", "key", "signatures", "summary"],
+                    ["doc_id", "n_shingles", "key", "signatures", *SUMMARY],
                 )
                 at += n
 
-    schema = "doc_id long, n_shingles long, key long, signatures array<long>, summary binary"
+    schema = "doc_id long, n_shingles long, key long, signatures array<long>, " + ", ".join(f"{c} long" for c in SUMMARY)
     return docs.mapInArrow(sketch, schema)
 
 
-def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose summaries differ in no more cells than linked sets can."""
+def _end(sets: DataFrame, end: str, *more: str) -> DataFrame:
+    """Rows about one end of a pair, in columns named for it; `more` as they are."""
+    own = [F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", *SUMMARY)]
+    return sets.select(F.col("key").alias(end), *own, *more)
 
-    def differing(a: pa.Array, b: pa.Array) -> pa.Array:
-        rows = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, SUMMARY_CELLS) for x in (a, b)]
-        return pa.array((rows[0] != rows[1]).sum(1), pa.int64())
 
-    one = sets.select("key", "n_shingles", "summary")
-    both = pairs.join(one.toDF("a", "size_a", "summary_a"), "a").join(one.toDF("b", "size_b", "summary_b"), "b")
-    total = F.col("size_a") + F.col("size_b")
-    apart = F.arrow_udf(differing, "long")("summary_a", "summary_b")
-    return both.where(apart * (100 + percent) <= total * (100 - percent)).select("a", "b")
+def _plausible(percent: int) -> Column:
+    """Whether sets a and b differ in no more bits than linked sets can."""
+    apart = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SUMMARY)
+    return apart * (100 + percent) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -178,7 +179,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perce
         found = [_lists(*shingle_sets(chunk, size), len(chunk)) for chunk in chunks(texts, lower=True)]
         return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
 
-    pairs = written(_plausible(pairs, sets, percent), "pairs")
+    pairs = written(pairs.distinct(), "pairs")
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     chosen = sets.select("key", "doc_id").join(keys, "key")
     texts = docs.join(chosen, "doc_id").select("key", F.arrow_udf(grams, "array<long>")("text").alias("grams"))
@@ -200,7 +201,7 @@ def near_duplicates(
     rows = written(_sketches(docs, size, percent), "sketches")
     some = rows.where("n_shingles > 0")
     sets = some.groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("summary").alias("summary")
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *SUMMARY)]
     )
     sets = written(sets, "sets")
 
@@ -209,7 +210,8 @@ def near_duplicates(
     lowest = written(lowest.select("signature", "low"), "shared-signatures")
     shared = written(signed.join(lowest, "signature").distinct(), "candidates")
     stars = shared.where("key <> low").select(F.col("low").alias("a"), F.col("key").alias("b")).distinct()
-    links = _linked(stars, sets, docs, size, percent)
+    stars = stars.join(_end(sets, "a"), "a").join(_end(sets, "b"), "b").where(_plausible(percent))
+    links = _linked(stars.select("a", "b"), sets, docs, size, percent)
     groups = components(links).withColumnRenamed("node", "key")
 
     # Members of one signature that are still in different groups.
@@ -217,9 +219,12 @@ def near_duplicates(
         "signature", "key", F.coalesce("component", "key").alias("component"), "low"
     )
     split = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = written(placed.join(split.select("signature"), "signature"), "unconnected")
-    left, right = placed.toDF("signature", "a", "group_a", "low"), placed.drop("low").toDF("signature", "b", "group_b")
-    apart = left.join(right, "signature").where("a < b AND group_a <> group_b AND a <> low").select("a", "b").distinct()
+    placed = placed.join(split.select("signature"), "signature")
+    placed = written(placed.join(sets.drop("doc_id"), "key"), "unconnected")
+    left = _end(placed, "a", "signature", "low", "component").withColumnRenamed("component", "group_a")
+    right = _end(placed, "b", "signature", "component").withColumnRenamed("component", "group_b")
+    different = F.expr("a < b AND group_a <> group_b AND a <> low") & _plausible(percent)
+    apart = left.join(right, "signature").where(different).select("a", "b")
     links = links.union(_linked(apart, sets, docs, size, percent))
 
     groups = components(links).withColumnRenamed("node", "key")
