@@ -25,7 +25,7 @@ from quotelab.llm.sampling import rows_of, sampled_ids
 
 #: The model is fitted on so many positives and so many unlabelled texts at most.
 SAMPLE_ROWS = 6_000
-STEPS = 600
+STEPS = 300
 STEP_SIZE = 0.05
 DECAY = 1e-4
 
@@ -36,7 +36,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
     """Weights that minimise the non-negative risk, by Adam on full batches."""
-    weights, mean, square = np.zeros((3, WIDTH))
+    # All in single precision: mixed types would copy the samples in every step.
+    weights, mean, square = np.zeros((3, WIDTH), np.float32)
     if not len(positive) or not len(unlabelled):
         weights[-1] = np.log(prior / (1 - prior))
         return weights

@@ -92,9 +92,12 @@ def failed(counts: Column) -> Column:
 def fit_logistic(x: np.ndarray, y: np.ndarray, decay: float = 1e-3, steps: int = 400) -> np.ndarray:
     """Weights of a logistic regression in which both classes weigh the same
     in total, by accelerated gradient steps."""
-    share = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum()))
-    size = 4 / max(1e-9, np.linalg.norm(x * np.sqrt(share)[:, None], 2) ** 2 + decay)
-    weights = ahead = np.zeros(x.shape[1])
+    share = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum())).astype(x.dtype)
+    y = y.astype(x.dtype)  # mixed types would copy x in every step
+    # Rows are no longer than `longest`, which bounds the curvature of the loss.
+    longest = float((x * x).sum(1).max(initial=1e-9))
+    size = 1 / (longest / 4 + decay)
+    weights = ahead = np.zeros(x.shape[1], x.dtype)
     for step in range(steps):
         error = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - y
         after = ahead - size * (x.T @ (share * error) + decay * ahead)
