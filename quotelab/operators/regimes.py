@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import isclose
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -24,11 +25,10 @@ from pyspark.sql import functions as F
 FEATURES = ("mean_spread", "mean_volatility", "mean_price_change")
 # Names of the three regimes, from calmest to most stressed.
 REGIME_NAMES = ("Calm", "Active", "Stress")
-# The fit input is hash-partitioned on its key into one partition per this
-# many rows (at most spark.sql.shuffle.partitions) and sorted within
-# partitions, so that MLlib sees the same row order whatever the
-# partitioning of the book was.
-ROWS_PER_FIT_PARTITION = 100_000
+# The fit input is hash-partitioned on its key into so many partitions and
+# sorted within them, so that MLlib sees the same row order whatever the
+# partitioning of the book and the settings of the session are.
+FIT_PARTITIONS = 8
 MAX_REFINE_STEPS = 100
 
 
@@ -96,22 +96,26 @@ def _farthest(df: DataFrame, cols: Sequence[str], centers: Sequence[Sequence[flo
     return tuple(float(far[c]) for c in cols)
 
 
-def _refine(df: DataFrame, cols: Sequence[str], centers: list[tuple[float, ...]], k: int) -> list[tuple[float, ...]]:
+def _refine(
+    df: DataFrame, cols: Sequence[str], centers: list[tuple[float, ...]], k: int, max_steps: int = MAX_REFINE_STEPS
+) -> list[tuple[float, ...]]:
     """Lloyd steps until the centres are the means of their own members,
-    re-seeding any empty cluster at the row farthest from its centre."""
+    re-seeding any empty cluster at the row farthest from its centre. Raises
+    RuntimeError if that takes more than `max_steps` steps."""
     while len(centers) < k:
         centers = centers + [_farthest(df, cols, centers)]
-    for _ in range(MAX_REFINE_STEPS):
+    for _ in range(max_steps):
         means = _means(df, cols, _nearest(cols, centers))
         if len(means) < len(centers):
             kept = [means[j] for j in sorted(means)]
             centers = kept + [_farthest(df, cols, kept)]
             continue
         new = [means[j] for j in range(len(centers))]
-        if new == centers:
+        # Means that differ by rounding only are those of the same members.
+        if all(isclose(a, b, rel_tol=1e-12) for x, y in zip(new, centers) for a, b in zip(x, y)):
             return centers
         centers = new
-    return centers
+    raise RuntimeError(f"the clusters still change after {max_steps} refinement steps")
 
 
 def cluster_sessions(
@@ -122,7 +126,7 @@ def cluster_sessions(
     cols: Sequence[str] = FEATURES,
     key: Sequence[str] = ("time_id",),
     max_iter: int = 20,
-    partitions: int | None = None,
+    partitions: int = FIT_PARTITIONS,
 ) -> Clustering:
     """Cluster rows of `features` (one per bucket, or per instrument and
     bucket) into at most `k` regimes.
@@ -132,9 +136,6 @@ def cluster_sessions(
     `NoCompleteSessionError` when there is no row.
     """
     cols = list(cols)
-    if partitions is None:
-        cap = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(cap, -(-features.count() // ROWS_PER_FIT_PARTITION)))
     prepared = (
         features.repartition(partitions, *key)
         .sortWithinPartitions(*key)

@@ -67,12 +67,12 @@ def regime_lines(profile: DataFrame) -> DataFrame:
 def write_report(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write `line`s ordered by `keys` as a text report, replacing the last one.
 
-    The sorted lines are coalesced into one file (coalescing concatenates the
-    range-sorted partitions in order), so the file reads back in order.
+    All lines go to one task, which sorts them, so the one file reads back in
+    order.
     Reports are summaries: a few lines per instrument, bucket or cluster.
     Write errors propagate.
     """
-    lines.orderBy(*keys).select("line").coalesce(1).write.mode("overwrite").text(path)
+    lines.repartition(1).sortWithinPartitions(*keys).select("line").write.mode("overwrite").text(path)
 
 
 def read_report(spark, path: str) -> DataFrame:

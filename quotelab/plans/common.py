@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelab.sources.book import read_book, read_solo_book, read_table
-from quotelab.sources.paths import ensure_checkpoint_dir, output_root, table_path
+from quotelab.sources.paths import ensure_checkpoint_dir, output_root, source_tag, table_path
 
 BOOK = "book_snapshots"
 SOLO_BOOK = "solo_book"
@@ -35,9 +35,10 @@ def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, SESSIONS))
 
 
-def out_dir(spark: SparkSession, job: str, given: str | None = None) -> str:
-    """The output folder of a job: `given`, or one under the shared folder."""
-    return given or output_root(spark, "jobs", job)
+def out_dir(spark: SparkSession, job: str, data_dir: str, given: str | None = None) -> str:
+    """The output folder of a job: `given`, or one under the shared folder that
+    belongs to this input, so that jobs over other inputs leave it alone."""
+    return given or output_root(spark, "jobs", job, source_tag(data_dir))
 
 
 def materialise(df: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def explore_dashboard_job(
     """All dashboard data for [lo, hi]: the returned row holds the selectable
     bounds and the KPIs; the spread histogram, spread per second, depth box
     statistics and regime volatility are written as tables beside it."""
-    base = common.out_dir(spark, "dashboard", out_dir)
+    base = common.out_dir(spark, "dashboard", data_dir, out_dir)
     book = common.book(spark, data_dir)
     selected = seconds_range(book, lo, hi)
     X.spread_histogram(selected, bins).write.mode("overwrite").parquet(f"{base}/spread_histogram")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelab.operators.bars import minute_bars
 from quotelab.operators.quotes import clean_quotes, quote_features, rejected_quotes, seconds_range
 from quotelab.operators.sampling import head_rows
 from quotelab.plans import common
@@ -61,7 +62,7 @@ def tag_solo_book_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_by_stock_folders_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the book as one folder per instrument (replacing earlier output)
     and read it back; a filter on `stock_id` then reads only its folder."""
-    path = common.out_dir(spark, "book_by_stock", out_dir)
+    path = common.out_dir(spark, "book_by_stock", data_dir, out_dir)
     write_by_stock(common.book(spark, data_dir), path)
     return read_by_stock(spark, path)
 
@@ -82,13 +83,32 @@ def clean_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_quotes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Snapshots that cleaning removes, with their reason, written to a
-    quarantine folder (replacing the previous one) and read back from it."""
-    path = common.out_dir(spark, "quarantine", out_dir)
-    rejected_quotes(common.book(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Snapshots that cleaning removes, with their reason. They are also written
+    to a quarantine folder, which replaces the previous one of this input."""
+    path = common.out_dir(spark, "quarantine", data_dir, out_dir)
+    rejected = rejected_quotes(common.book(spark, data_dir))
+    rejected.write.mode("overwrite").parquet(path)
+    return rejected
 
 
 def seconds_range_job(spark: SparkSession, data_dir: str, lo: int = 0, hi: int = 59) -> DataFrame:
     """Snapshots whose offset lies in [lo, hi]."""
     return seconds_range(common.book(spark, data_dir), lo, hi)
+
+
+#: Bars of one minute over the cleaned book.
+MINUTE_BARS_SQL = """
+SELECT stock_id, time_id, (seconds_in_bucket // 60)::INT AS minute,
+       arg_min((ask_price1 + bid_price1) / 2, (seconds_in_bucket, seq)) AS open,
+       max((ask_price1 + bid_price1) / 2) AS high, min((ask_price1 + bid_price1) / 2) AS low,
+       arg_max((ask_price1 + bid_price1) / 2, (seconds_in_bucket, seq)) AS close,
+       avg(ask_price1 - bid_price1) AS avg_spread, count(*) AS n_updates
+FROM book_snapshots
+WHERE stock_id IS NOT NULL AND bid_price1 > 0 AND ask_price1 > 0
+GROUP BY ALL
+"""
+
+
+def minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute price bars per instrument and bucket."""
+    return minute_bars(clean_quotes(common.book(spark, data_dir)))

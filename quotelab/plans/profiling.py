@@ -151,7 +151,7 @@ def profile_book_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     book = common.book(spark, data_dir)
     overview = common.materialise(_overview_row(book))
     nulls = common.materialise(P.null_profile(book))
-    _profile_report(overview, nulls, common.out_dir(spark, "profile_book", out_dir))
+    _profile_report(overview, nulls, common.out_dir(spark, "profile_book", data_dir, out_dir))
     return overview
 
 
@@ -161,7 +161,7 @@ def profile_solo_book_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     solo = common.solo_book(spark, data_dir)
     overview = common.materialise(_overview_row(solo))
     nulls = common.materialise(P.null_profile(solo))
-    _profile_report(overview, nulls, common.out_dir(spark, "profile_solo_book", out_dir))
+    _profile_report(overview, nulls, common.out_dir(spark, "profile_solo_book", data_dir, out_dir))
     return overview
 
 
@@ -218,7 +218,7 @@ def describe_book_job(
     )
     write_report(
         head.select("_o1", "_o2", "line").unionByName(feats).unionByName(seconds),
-        common.out_dir(spark, "describe_book", out_dir),
+        common.out_dir(spark, "describe_book", data_dir, out_dir),
         ["_o1", "_o2"],
     )
     return described

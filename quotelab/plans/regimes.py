@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelab.operators import regimes as R
 from quotelab.operators import summary as S
@@ -35,6 +36,21 @@ def session_regimes_job(spark: SparkSession, data_dir: str, k: int = 3, seed: in
     )
 
 
+def regime_centres_job(
+    spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42, out_dir: str | None = None
+) -> DataFrame:
+    """The centres of the clustering, one row per regime, also written as a
+    table that replaces the previous one. Sending each bucket to its nearest
+    centre gives the regimes again without another fit."""
+    centres = session_clustering(spark, data_dir, k, seed).centers
+    rows = spark.createDataFrame(
+        [(i, *centre) for i, centre in enumerate(centres)], "cluster int, " + ", ".join(f"{c} double" for c in R.FEATURES)
+    )
+    rows = rows.select("cluster", R.regime_name(F.col("cluster"), len(centres)).alias("regime"), *R.FEATURES)
+    rows.coalesce(1).write.mode("overwrite").parquet(common.out_dir(spark, "regime_centres", data_dir, out_dir))
+    return rows
+
+
 def regime_clustering_job(
     spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42, out_dir: str | None = None
 ) -> DataFrame:
@@ -46,7 +62,7 @@ def regime_clustering_job(
             "cluster", "regime", "nb_sessions", "avg_spread", "avg_volatility", "avg_price_change"
         )
     )
-    write_report(regime_lines(profile), common.out_dir(spark, "regime_report", out_dir), ["cluster"])
+    write_report(regime_lines(profile), common.out_dir(spark, "regime_report", data_dir, out_dir), ["cluster"])
     return profile
 
 

@@ -140,14 +140,14 @@ def volatility_top_stocks_job(spark: SparkSession, data_dir: str, k: int = 10, o
     """The volatility job: rank instruments by mean rolling volatility, keep
     the top `k` and write the ranked text report (replacing the last one)."""
     ranked = volatility_ranking(spark, data_dir, k)
-    write_report(volatility_lines(ranked), common.out_dir(spark, "volatility_report", out_dir), ["rank"])
+    write_report(volatility_lines(ranked), common.out_dir(spark, "volatility_report", data_dir, out_dir), ["rank"])
     return ranked
 
 
 def volatility_report_lines_job(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """The ranking rendered as report lines, written in rank order."""
     lines = common.materialise(volatility_lines(volatility_ranking(spark, data_dir, k)))
-    write_report(lines, common.out_dir(spark, "volatility_report", out_dir), ["rank"])
+    write_report(lines, common.out_dir(spark, "volatility_report", data_dir, out_dir), ["rank"])
     return lines.select("rank", "stock_id", "line")
 
 

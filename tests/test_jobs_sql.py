@@ -25,6 +25,7 @@ CASES = [
     (profiling.profile_book_job, profiling.PROFILE_BOOK_SQL),
     (profiling.profile_solo_book_job, profiling.PROFILE_SOLO_BOOK_SQL),
     (volatility.rolling_features_job, volatility.ROLLING_FEATURES_SQL),
+    (loading.minute_bars_job, loading.MINUTE_BARS_SQL),
     (volatility.stock_summary_job, volatility.STOCK_SUMMARY_SQL),
     (volatility.session_features_job, volatility.SESSION_FEATURES_SQL),
     (volatility.complete_session_features_job, volatility.COMPLETE_SESSION_FEATURES_SQL),
