@@ -198,14 +198,16 @@ def near_duplicates(
     `size` is the number of words in an n-gram. Documents must have an id.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    rows = written(_sketches(docs, size, percent), "sketches")
+    # Signatures take more room than time, so they are made again, not stored.
+    sketches = _sketches(docs, size, percent)
+    rows = written(sketches.drop("signatures"), "sketches")
     some = rows.where("n_shingles > 0")
     sets = some.groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *SUMMARY)]
     )
     sets = written(sets, "sets")
 
-    signed = some.select(F.explode("signatures").alias("signature"), "key")
+    signed = sketches.select(F.explode("signatures").alias("signature"), "key")
     lowest = signed.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     lowest = written(lowest.select("signature", "low"), "shared-signatures")
     shared = written(signed.join(lowest, "signature").distinct(), "candidates")
