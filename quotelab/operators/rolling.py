@@ -12,15 +12,11 @@ Two implementations are offered:
   Catalyst merges all windows that share the spec into one `Window` node.
   A series is then sorted by one task.
 
-* `rolling_frame` / `rolling_features` scale to skewed books. Repeated
-  copies of a quote are first collapsed by a map-side partial aggregation
-  (a group of copies never reaches one task whole). Copies beyond the frame
-  size all share one result, so each distinct quote keeps at most `n`
-  weighted slots. Series larger than `split_rows` are split into one chunk
-  per second (and per block of the tie-break column), each chunk is windowed
-  by its own task, and the first `n - 1` rows of every chunk are then
-  recomputed from a small boundary table that holds only the first and last
-  `n - 1` rows of each chunk. Results are exact.
+* `rolling_features` cuts every series into chunks of `chunk_seconds` seconds
+  and windows each chunk by itself, so a busy series is spread over tasks.
+  Only the first rows of a chunk have a frame that reaches into earlier ones.
+  They are computed again from the first and last rows of all chunks of the
+  series, a few rows per chunk. Results are those of the plain window.
 """
 
 from __future__ import annotations
@@ -34,15 +30,7 @@ from quotelab.functions import quote_columns as qc
 
 SERIES = ("stock_id", "time_id")
 DEFAULT_FRAME = 6
-# A series with more rows than this is windowed in per-second chunks. The list
-# of such series is broadcast; it holds at most rows / SPLIT_ROWS entries.
-SPLIT_ROWS = 1_000_000
-# Tie-break blocks used to split a single very busy second of a split series.
-TIEBREAK_BLOCK = 1 << 16
-# Weighted rows heavier than this are expanded in pieces spread over tasks.
-EXPAND_PIECE = 4096
-
-WEIGHT = "_w"
+CHUNK_SECONDS = 120
 
 ROLLING_COLUMNS = (
     "spread",
@@ -53,6 +41,7 @@ ROLLING_COLUMNS = (
     "price_change",
     "volatility",
 )
+STATS = ("avg_spread_rolling", "avg_mid_price_rolling", "prev_mid_price", "volatility")
 
 
 def _tiebreak(df: DataFrame, tiebreak: Sequence[str]) -> list[str]:
@@ -110,184 +99,47 @@ def _stats(frame: Window, lag_window: Window) -> list[Column]:
     ]
 
 
-def _rolling_parts(
-    clean: DataFrame, n: int, tiebreak: Sequence[str], split_rows: int | None
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """The weighted rolling frame, the collapsed copies table it is built on
-    and the tie-break columns used."""
-    if n < 1:
-        raise ValueError("frame size must be at least 1")
-    tb = _tiebreak(clean, tiebreak)
-    key = [*SERIES, "seconds_in_bucket", *tb, "bid_price1", "ask_price1"]
-
-    # Collapse repeated copies; partial aggregation runs before the shuffle.
-    collapsed = clean.groupBy(*key).agg(F.count(F.lit(1)).alias("_m"))
-
-    # Series too large for one task. Deciding this reads only the key columns;
-    # when none exists (the usual case) the plan is a single window pass.
-    hot = None
-    if split_rows is not None:
-        hot = (
-            clean.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > split_rows)
-            .select(*SERIES, F.lit(True).alias("_hot"))
-        )
-        if hot.isEmpty():
-            hot = None
-    if hot is not None:
-        # At most rows / split_rows keys: a proven bound for the broadcast.
-        split = collapsed.join(F.broadcast(hot), list(SERIES), "left")
-        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-        integral = tb and dict(clean.dtypes)[tb[0]] in ("bigint", "int", "smallint", "tinyint")
-        block = F.floor(F.col(tb[0]) / TIEBREAK_BLOCK).cast("bigint") if integral else F.lit(0).cast("bigint")
-        c1 = F.when(is_hot, F.col("seconds_in_bucket")).otherwise(F.lit(-1))
-        c2 = F.when(is_hot, block).otherwise(F.lit(0).cast("bigint"))
-    else:
-        split = collapsed
-        is_hot = F.lit(False)
-        c1 = F.lit(-1)
-        c2 = F.lit(0).cast("bigint")
-
-    slots = split.select(
-        *key,
-        is_hot.alias("_hot"),
-        c1.alias("_c1"),
-        c2.alias("_c2"),
-        qc.spread().alias("spread"),
-        qc.mid_price().alias("mid_price"),
-        F.explode(F.sequence(F.lit(1), F.least(F.col("_m"), F.lit(n)).cast("int"))).alias("_slot"),
-        "_m",
-    ).withColumn(
-        WEIGHT,
-        F.when(F.col("_slot") == n, F.col("_m") - (n - 1)).otherwise(F.lit(1)).cast("bigint"),
-    )
-
-    order = ["seconds_in_bucket", *tb, "bid_price1", "ask_price1", "_slot"]
-    cols = [*SERIES, "seconds_in_bucket", *[c for c in tb if c not in SERIES],
-            "spread", "mid_price", "avg_spread_rolling", "avg_mid_price_rolling",
-            "prev_mid_price", "volatility", WEIGHT]
-    if hot is None:
-        w = Window.partitionBy(*SERIES).orderBy(*order)
-        out = slots.select(*key, "spread", "mid_price", WEIGHT, *_stats(w.rowsBetween(-(n - 1), 0), w))
-        out = out.select(*cols)
-    else:
-        chunk = [*SERIES, "_c1", "_c2"]
-        w = Window.partitionBy(*chunk).orderBy(*order)
-        local = slots.select(
-            *key, "_hot", "_c1", "_c2", "spread", "mid_price", "_slot", WEIGHT,
-            *_stats(w.rowsBetween(-(n - 1), 0), w),
-            F.row_number().over(w).alias("_i"),
-            F.count(F.lit(1)).over(Window.partitionBy(*chunk)).alias("_cnt"),
-        )
-        # Rows whose frame reaches into an earlier chunk of a split series are
-        # recomputed from the first and last n - 1 rows of every chunk.
-        edge = n - 1
-        boundary = local.filter(
-            F.col("_hot") & ((F.col("_i") <= edge) | (F.col("_i") > F.col("_cnt") - edge))
-        )
-        wb = Window.partitionBy(*SERIES).orderBy("_c1", "_c2", "_i")
-        fixed = boundary.select(
-            *key, "spread", "mid_price", "_slot", WEIGHT, "_i",
-            *_stats(wb.rowsBetween(-(n - 1), 0), wb),
-        ).filter(F.col("_i") <= edge)
-        kept = local.filter(~F.col("_hot") | (F.col("_i") > edge))
-        out = kept.select(*cols).unionByName(fixed.select(*cols))
-    out = out.withColumn("price_change", F.col("mid_price") - F.col("prev_mid_price"))
-    return out, collapsed, tb
-
-
-def rolling_frame(
-    clean: DataFrame,
-    n: int = DEFAULT_FRAME,
-    tiebreak: Sequence[str] = ("seq",),
-    split_rows: int | None = SPLIT_ROWS,
-) -> DataFrame:
-    """Weighted rolling statistics of a cleaned book.
-
-    Returns one row per distinct quote slot with the series keys, the second,
-    the tie-break columns, the rolling columns and a weight `_w`: the number
-    of input rows that share that row's results. Weights sum to the input
-    row count per series. Use `expand_weights` for one row per input row, or
-    aggregate with the weights (see `quotelab.operators.summary`).
-    `split_rows=None` skips the check for oversized series.
-    """
-    return _rolling_parts(clean, n, tiebreak, split_rows)[0]
-
-
-def expand_weights(df: DataFrame, weight: str = WEIGHT, piece: int = EXPAND_PIECE) -> DataFrame:
-    """Turn weighted rows into that many identical rows and drop the weight.
-
-    Ordinary weights expand in place. Very heavy rows (a snapshot delivered
-    thousands of times) are cut into pieces that are spread over tasks before
-    expanding, so no task generates a hot group alone.
-    """
-    cols = [c for c in df.columns if c != weight]
-    w = F.col(weight)
-    light = df.filter(w <= piece).select(
-        *cols, F.explode(F.array_repeat(F.lit(0), w.cast("int"))).alias("_e")
-    )
-    heavy = (
-        df.filter(w > piece)
-        .select(*cols, w.alias("_wt"),
-                F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((w - 1) / piece).cast("bigint"))).alias("_k"))
-        .repartition("_k", *SERIES)
-        .select(*cols, F.explode(F.array_repeat(
-            F.lit(0), F.least(F.lit(piece).cast("bigint"), F.col("_wt") - F.col("_k") * piece).cast("int")
-        )).alias("_e"))
-    )
-    return light.select(*cols).unionByName(heavy.select(*cols))
-
-
 def rolling_features(
     clean: DataFrame,
     n: int = DEFAULT_FRAME,
     tiebreak: Sequence[str] = ("seq",),
-    split_rows: int | None = SPLIT_ROWS,
-    piece: int = EXPAND_PIECE,
+    chunk_seconds: int = CHUNK_SECONDS,
 ) -> DataFrame:
     """One row per clean quote: spread, mid price, rolling spread and mid
     means, previous mid, price change and rolling volatility over the last
     `n` observations of its series.
 
-    Weighted rows expand in place. A quote delivered more than `piece + n - 1`
-    times is not taken from the window output: all its copies past the
-    first `n - 1` have a frame of `n` identical quotes, so their values are
-    known in closed form (means equal the quote, zero volatility and price
-    change). They are generated from the collapsed copies in pieces spread
-    over tasks, and the window output is read once.
+    Copies of a quote are observations like any other. Quotes that tie in all
+    ordering columns are taken by spread, then mid price.
     """
-    frame, collapsed, tb = _rolling_parts(clean, n, tiebreak, split_rows)
-    tb = [c for c in tb if c not in SERIES]
-    ordered = [*tb[:1], *SERIES, "seconds_in_bucket", *tb[1:], *ROLLING_COLUMNS]
-    w = F.col(WEIGHT)
-    light = frame.filter(w <= piece).select(
-        *ordered, F.explode(F.array_repeat(F.lit(0), w.cast("int"))).alias("_e")
-    ).select(*ordered)
-    spread, mid = qc.spread(), qc.mid_price()
-    zero = F.when(mid.isNotNull(), mid - mid)
-    heavy = (
-        collapsed.filter(F.col("_m") - (n - 1) > piece)
-        .select(
-            *SERIES, "seconds_in_bucket", *tb,
-            spread.alias("spread"), mid.alias("mid_price"),
-            spread.alias("avg_spread_rolling"), mid.alias("avg_mid_price_rolling"),
-            mid.alias("prev_mid_price"), zero.alias("price_change"),
-            (zero if n > 1 else F.lit(None).cast("double")).alias("volatility"),
-            (F.col("_m") - (n - 1)).alias(WEIGHT),
-        )
+    if n < 1:
+        raise ValueError("frame size must be at least 1")
+    tb = [c for c in _tiebreak(clean, tiebreak) if c not in SERIES]
+    keys = [*tb[:1], *SERIES, "seconds_in_bucket", *tb[1:]]
+    quotes = clean.select(
+        *keys,
+        qc.spread().alias("spread"),
+        qc.mid_price().alias("mid_price"),
+        F.floor(F.col("seconds_in_bucket") / chunk_seconds).alias("_chunk"),
     )
-    return light.unionByName(_expand_heavy(heavy.select(*ordered, WEIGHT), piece).select(*ordered))
-
-
-def _expand_heavy(df: DataFrame, piece: int) -> DataFrame:
-    cols = [c for c in df.columns if c != WEIGHT]
-    w = F.col(WEIGHT)
-    return (
-        df.select(*cols, w.alias("_wt"),
-                  F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((w - 1) / piece).cast("bigint"))).alias("_k"))
-        .repartition("_k", *SERIES)
-        .select(*cols, F.explode(F.array_repeat(
-            F.lit(0), F.least(F.lit(piece).cast("bigint"), F.col("_wt") - F.col("_k") * piece).cast("int")
-        )).alias("_e"))
-        .select(*cols)
+    # Rows at the start of a chunk that look back past it: `lag` needs one
+    # earlier row even where the frame needs none.
+    edge = max(n - 1, 1)
+    within = Window.partitionBy(*SERIES, "_chunk").orderBy("seconds_in_bucket", *tb, "spread", "mid_price")
+    local = quotes.select(
+        "*",
+        *_stats(within.rowsBetween(-(n - 1), 0), within),
+        F.row_number().over(within).alias("_i"),
+        F.lead(F.lit(True), edge).over(within).isNull().alias("_last"),
+    )
+    columns = [*keys, "spread", "mid_price", *STATS]
+    across = Window.partitionBy(*SERIES).orderBy("_chunk", "_i")
+    edges = local.filter((F.col("_i") <= edge) | F.col("_last")).select(
+        *keys, "spread", "mid_price", "_i", *_stats(across.rowsBetween(-(n - 1), 0), across)
+    )
+    rolled = local.filter(F.col("_i") > edge).select(*columns).union(
+        edges.filter(F.col("_i") <= edge).select(*columns)
+    )
+    return rolled.withColumn("price_change", F.col("mid_price") - F.col("prev_mid_price")).select(
+        *keys, *ROLLING_COLUMNS
     )

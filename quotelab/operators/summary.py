@@ -1,9 +1,7 @@
 """Per-instrument and per-bucket summaries of rolling statistics, and rankings.
 
-The summaries accept either one row per quote (as from `rolling_features`)
-or the weighted rows of `rolling_frame`; a weight column `_w` counts how
-many quotes a row stands for. Each quote weighs the same and NULL metrics are
-skipped, exactly as a plain mean over the expanded rows.
+The summaries take the rows of `rolling_features`. Each quote weighs the same,
+and NULL metrics are skipped.
 """
 
 from __future__ import annotations
@@ -13,48 +11,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelab.operators.rolling import WEIGHT
-
 METRICS = ("mean_spread", "mean_volatility", "mean_price_change")
 
 
-def _weight(df: DataFrame) -> Column:
-    return F.col(WEIGHT) if WEIGHT in df.columns else F.lit(1).cast("bigint")
-
-
-def _wmean(x: Column, w: Column) -> Column:
-    """Weighted mean over non-NULL `x`; NULL when there is none."""
-    return F.try_divide(F.sum(x * w), F.sum(F.when(x.isNotNull(), w)))
-
-
-def _metric_aggs(df: DataFrame) -> list[Column]:
-    w = _weight(df)
+def _metric_aggs() -> list[Column]:
     return [
-        _wmean(F.col("avg_spread_rolling"), w).alias("mean_spread"),
-        _wmean(F.col("volatility"), w).alias("mean_volatility"),
-        _wmean(F.abs(F.col("price_change")), w).alias("mean_price_change"),
+        F.avg("avg_spread_rolling").alias("mean_spread"),
+        F.avg("volatility").alias("mean_volatility"),
+        F.avg(F.abs("price_change")).alias("mean_price_change"),
     ]
 
 
 def stock_summary(rolled: DataFrame) -> DataFrame:
     """Per instrument: mean rolling spread, mean rolling volatility and mean
     absolute price change over all its clean quotes."""
-    return rolled.groupBy("stock_id").agg(*_metric_aggs(rolled))
+    return rolled.groupBy("stock_id").agg(*_metric_aggs())
 
 
 def session_features(rolled: DataFrame, by: Sequence[str] = ("time_id",)) -> DataFrame:
     """The three regime features per bucket, pooled over instruments (or per
     any other grouping `by`)."""
-    return rolled.groupBy(*by).agg(*_metric_aggs(rolled))
+    return rolled.groupBy(*by).agg(*_metric_aggs())
 
 
 def stock_session_features(rolled: DataFrame) -> DataFrame:
     """The three features per (instrument, bucket) series, with `n_rows`, the
     clean quotes of the series."""
-    w = _weight(rolled)
-    return rolled.groupBy("stock_id", "time_id").agg(
-        F.sum(w).cast("bigint").alias("n_rows"), *_metric_aggs(rolled)
-    )
+    return rolled.groupBy("stock_id", "time_id").agg(F.count("*").alias("n_rows"), *_metric_aggs())
 
 
 def complete_sessions(features: DataFrame, cols: Sequence[str] = ("time_id", *METRICS)) -> DataFrame:

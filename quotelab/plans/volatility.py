@@ -1,7 +1,7 @@
 """Volatility jobs: rolling features, instrument and bucket summaries, rankings.
 
 All of them share one plan shape: read the book, clean it before any
-window, compute the weighted rolling frame (see
+window, compute the rolling features (see
 `quotelab.operators.rolling`), then aggregate.
 """
 
@@ -14,7 +14,7 @@ from quotelab.operators import summary as S
 from quotelab.operators.quality import label_instruments
 from quotelab.operators.quotes import clean_quotes
 from quotelab.operators.reports import volatility_lines, write_report
-from quotelab.operators.rolling import rolling_features, rolling_frame
+from quotelab.operators.rolling import rolling_features
 from quotelab.plans import common
 
 # Per clean row, the six-observation rolling statistics of its series.
@@ -93,7 +93,7 @@ FROM t LEFT JOIN instruments i ON t.stock_id = i.stock_id
 
 
 def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolling_frame(clean_quotes(common.book(spark, data_dir)))
+    return rolling_features(clean_quotes(common.book(spark, data_dir)))
 
 
 def rolling_features_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,9 @@ from pyspark.sql import types as T
 
 from quotelab.functions import quote_columns as qc
 from quotelab.operators import profile as P
-from quotelab.operators.quotes import clean_quotes, seconds_range
-from quotelab.operators.rolling import WEIGHT, expand_weights, rolling_frame
+from quotelab.operators import rolling
 from quotelab.operators import summary as S
+from quotelab.operators.quotes import clean_quotes, seconds_range
 from quotelab.sources.book import check_columns, conform_book
 
 BATCH = "batch_id"
@@ -216,15 +216,14 @@ ROWS = "rows"
 
 
 def _series_sums(frame: DataFrame) -> DataFrame:
-    """Per series: weighted sums and counts of the three metrics, which
-    combine exactly into per-instrument or per-bucket means."""
-    w = F.col(WEIGHT)
+    """Per series: sums and counts of the three metrics, which combine exactly
+    into per-instrument or per-bucket means."""
 
     def parts(x, name):
-        return [F.sum(x * w).alias(f"s_{name}"), F.sum(F.when(x.isNotNull(), w)).alias(f"n_{name}")]
+        return [F.sum(x).alias(f"s_{name}"), F.count(x).alias(f"n_{name}")]
 
     return frame.groupBy("stock_id", "time_id").agg(
-        F.sum(w).alias("n_rows"),
+        F.count("*").alias("n_rows"),
         *parts(F.col("avg_spread_rolling"), "spread"),
         *parts(F.col("volatility"), "vol"),
         *parts(F.abs(F.col("price_change")), "pc"),
@@ -265,11 +264,10 @@ def rolling_tables(spark: SparkSession, source: str, paths: StreamPaths, availab
             .filter(F.col("time_id").isin(touched) & (F.col(BATCH) <= batch_id))
             .drop(BATCH)
         )
-        frame = rolling_frame(clean_quotes(received)).persist(StorageLevel.MEMORY_AND_DISK)
+        frame = rolling.rolling_features(clean_quotes(received)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (
-                expand_weights(frame)
-                .select("seq", "stock_id", "time_id", "seconds_in_bucket", "spread", "mid_price",
+                frame.select("seq", "stock_id", "time_id", "seconds_in_bucket", "spread", "mid_price",
                         "avg_spread_rolling", "avg_mid_price_rolling", "prev_mid_price", "price_change",
                         "volatility")
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -18,9 +18,9 @@ def _close(a, b, tol=1e-6):
     return abs(a - b) <= tol
 
 
-@pytest.mark.parametrize("split_rows", [1_000_000, 1])
-def test_rolling_matches_expected(spark, split_rows):
-    got = R.rolling_features(clean_quotes(books.book(spark)), split_rows=split_rows).collect()
+@pytest.mark.parametrize("chunk_seconds", [120, 1])
+def test_rolling_matches_expected(spark, chunk_seconds):
+    got = R.rolling_features(clean_quotes(books.book(spark)), chunk_seconds=chunk_seconds).collect()
     assert len(got) == len(books.ROLLING_EXPECTED)
     for r in got:
         exp = books.ROLLING_EXPECTED[r["seq"]]
@@ -46,46 +46,29 @@ def _random_book(spark, n=600, seed=7):
     return spark.createDataFrame(rows, books.BOOK_DDL)
 
 
-@pytest.mark.parametrize("split_rows,piece", [(1_000_000, 4096), (5, 4096), (50, 2), (None, 1)])
-def test_skew_safe_path_equals_plain_window(spark, split_rows, piece):
+@pytest.mark.parametrize("n,chunk_seconds", [(6, 120), (6, 7), (6, 1), (1, 3), (2, 1), (40, 2)])
+def test_chunks_equal_plain_window(spark, n, chunk_seconds):
     df = clean_quotes(_random_book(spark))
     w = Window.partitionBy("stock_id", "time_id").orderBy("seconds_in_bucket", "seq")
-    w6 = w.rowsBetween(-5, 0)
+    frame = w.rowsBetween(-(n - 1), 0)
     mid = (F.col("ask_price1") + F.col("bid_price1")) / 2
     plain = df.select(
-        "seq", F.avg(F.col("ask_price1") - F.col("bid_price1")).over(w6).alias("a"),
-        F.stddev_samp(mid).over(w6).alias("v"), (mid - F.lag(mid).over(w)).alias("pc"),
-    )
-    fast = R.rolling_features(df, split_rows=split_rows, piece=piece).select(
-        "seq", F.col("avg_spread_rolling").alias("a"), F.col("volatility").alias("v"), F.col("price_change").alias("pc")
+        "seq", F.avg(F.col("ask_price1") - F.col("bid_price1")).over(frame), F.avg(mid).over(frame),
+        F.lag(mid).over(w), mid - F.lag(mid).over(w), F.stddev_samp(mid).over(frame),
     )
+    chunked = R.rolling_features(df, n, chunk_seconds=chunk_seconds).select("seq", *R.ROLLING_COLUMNS[2:])
 
     def canon(d):
-        return sorted(((r["seq"], round(r["a"], 9), None if r["v"] is None else round(r["v"], 9),
-                       None if r["pc"] is None else round(r["pc"], 9)) for r in d.collect()), key=str)
+        return sorted((tuple(None if x is None else round(x, 9) + 0.0 for x in r) for r in d.collect()), key=str)
 
-    assert canon(fast) == canon(plain)
+    assert canon(chunked) == canon(plain)
 
 
-def test_weights_sum_to_rows_and_summaries_match(spark):
+def test_summaries_count_every_copy(spark):
     df = clean_quotes(_random_book(spark))
-    frame = R.rolling_frame(df, split_rows=5)
-    per_series = {(r["stock_id"], r["time_id"]): r["n"] for r in
-                  frame.groupBy("stock_id", "time_id").agg(F.sum("_w").alias("n")).collect()}
+    found = S.stock_session_features(R.rolling_features(df, chunk_seconds=5)).collect()
     counts = {(r["stock_id"], r["time_id"]): r["count"] for r in df.groupBy("stock_id", "time_id").count().collect()}
-    assert per_series == counts
-    weighted = {r["stock_id"]: r for r in S.stock_summary(frame).collect()}
-    expanded = {r["stock_id"]: r for r in S.stock_summary(R.rolling_features(df)).collect()}
-    for k, r in expanded.items():
-        for m in S.METRICS:
-            assert _close(weighted[k][m], r[m], 1e-12)
-
-
-def test_expand_heavy_weights(spark):
-    df = spark.createDataFrame([(1, 1, 3), (1, 2, 10_000), (2, 1, 1)], "stock_id int, time_id int, _w bigint")
-    out = R.expand_weights(df, piece=1024)
-    assert out.count() == 10_004
-    assert out.filter("time_id = 2").count() == 10_000
+    assert {(r["stock_id"], r["time_id"]): r["n_rows"] for r in found} == counts
 
 
 def test_single_column_operators(spark):
@@ -97,7 +80,7 @@ def test_single_column_operators(spark):
 
 
 def test_summaries_expected(spark):
-    frame = R.rolling_frame(clean_quotes(books.book(spark)))
+    frame = R.rolling_features(clean_quotes(books.book(spark)))
     stocks = {r["stock_id"]: r for r in S.stock_summary(frame).collect()}
     assert _close(stocks[1]["mean_volatility"], 2.414214) and _close(stocks[1]["mean_price_change"], 3)
     assert _close(stocks[0]["mean_spread"], 2.17) and _close(stocks[0]["mean_volatility"], 1.578972)

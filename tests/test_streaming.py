@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelab.operators import profile as P
 from quotelab.operators.quotes import clean_quotes
-from quotelab.operators.rolling import rolling_features, rolling_frame
+from quotelab.operators.rolling import rolling_features
 from quotelab.operators import summary as S
 from quotelab.sources.book import read_book
 from quotelab.streaming import live
@@ -66,7 +66,7 @@ def test_rolling_revised_by_late_rows(spark, feed, scratch):
     paths = StreamPaths(f"{scratch}/live/rolling")
     got = live.rolling_features(spark, folder, paths)
     assert _canon(got) == _canon(rolling_features(clean_quotes(book)))
-    frame = rolling_frame(clean_quotes(book))
+    frame = rolling_features(clean_quotes(book))
     sessions = live.session_features(spark, folder, paths)
     assert _canon(sessions) == _canon(S.session_features(frame))
     top = live.top_volatile_stocks(spark, folder, paths)
