@@ -160,6 +160,32 @@ def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sketch, schema)
 
 
+def _meeting(signed: DataFrame) -> DataFrame:
+    """Distinct rows (signature, key) whose signature other keys have too.
+
+    In the order of signatures such rows are neighbours, wherever the order is
+    cut into tasks, so a signature of very many sets is spread over tasks. The
+    first and last row of a task stay as well: their neighbours are elsewhere.
+    """
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, met = np.zeros((2, 0), np.int64), True
+        for batch in batches:
+            rows = np.stack([batch["signature"].to_numpy(), batch["key"].to_numpy()])
+            rows = np.concatenate([held, rows], axis=1)
+            rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))[: rows.shape[1]]]
+            if not rows.shape[1]:
+                continue
+            same = rows[0, 1:] == rows[0, :-1]
+            kept = np.append(met, same) | np.append(same, False)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, rows[:, :-1][:, kept[:-1]])], ["signature", "key"])
+            held, met = rows[:, -1:], kept[-1]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, held)], ["signature", "key"])
+
+    ordered = signed.repartitionByRange("signature", "key", "salt").sortWithinPartitions("signature", "key")
+    return ordered.select("signature", "key").mapInArrow(neighbours, "signature long, key long")
+
+
 def _end(sets: DataFrame, end: str, *more: str) -> DataFrame:
     """Rows about one end of a pair, in columns named for it; `more` as they are."""
     own = [F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", *SUMMARY)]
@@ -205,7 +231,8 @@ def near_duplicates(
     )
     sets = written(sets, "sets")
 
-    signed = some.select(F.explode("signatures").alias("signature"), "key")
+    signed = some.select(F.explode("signatures").alias("signature"), "key", (F.col("doc_id") % 64).alias("salt"))
+    signed = written(_meeting(signed), "signatures")
     lowest = signed.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     lowest = written(lowest.select("signature", "low"), "shared-signatures")
     shared = written(signed.join(lowest, "signature").distinct(), "candidates")
