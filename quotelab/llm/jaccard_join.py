@@ -15,7 +15,8 @@ Sets that share a signature are compared with the smallest of them only. What
 that leaves unconnected is then compared pair by pair, so a large group of near
 copies costs a few comparisons per document instead of one for each pair.
 Before n-grams are compared exactly, a fixed-size summary of each set rules out
-most pairs that differ too much.
+most pairs that differ too much, and the number of shared signatures those of
+long texts, for which the summary is too small.
 
 Words are runs of characters other than space and `\\t` to `\\r`, with A-Z in
 lower case. A document with fewer words than an n-gram has its whole sequence
@@ -37,6 +38,8 @@ from quotelab.llm.components import components
 from quotelab.llm.storage import written
 
 PARTS = 3
+#: One spare partition for so many n-grams that linked sets can differ in.
+SPARE_EVERY = 32
 #: Summary of a set: one bit for each of 512 cells, set where an odd number of
 #: n-grams falls. Two sets differ in at least as many n-grams as bits.
 SUMMARY = [f"bits_{i}" for i in range(8)]
@@ -96,8 +99,9 @@ def _signatures(text_of: np.ndarray, found: np.ndarray, sizes: np.ndarray, perce
             continue
         different = bands.most_different(band)
         # Some partitions more than needed: that many agree besides the one
-        # that must, and as many without content can be passed over.
-        spare = 1 + different // 32
+        # that must. Half as many without content can be passed over, and
+        # linked sets still share the number that `_shared_at_least` states.
+        spare = 1 + different // SPARE_EVERY
         partitions = different // 2 + 1 + spare
         cells = PARTS * partitions
         first = np.concatenate([[0], np.cumsum(cells)])
@@ -111,7 +115,7 @@ def _signatures(text_of: np.ndarray, found: np.ndarray, sizes: np.ndarray, perce
         of = np.repeat(np.arange(len(texts)), partitions)
         number = np.arange(len(of)) - np.repeat(np.cumsum(partitions) - partitions, partitions)
         thin = np.bincount(of[filled.sum(1) <= 1], minlength=len(texts))
-        with_empty = (thin > spare)[of]
+        with_empty = (thin > (spare + 1) // 2)[of]
         for left_out in range(PARTS):
             a, b = (left_out + 1) % PARTS, (left_out + 2) % PARTS
             tag = (band[of] * 2**32 + number * PARTS + left_out).astype(np.uint64)
@@ -127,8 +131,15 @@ def _lists(of: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order].view(np.int64)))
 
 
-def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: number of n-grams, key of the set, signatures, summary."""
+def _set_keys(text_of: np.ndarray, found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A number for each set, the same for equal sets only."""
+    keys = np.zeros(len(sizes), np.uint64)
+    np.add.at(keys, text_of, mixed(found))
+    return mixed(keys + sizes.astype(np.uint64)).view(np.int64)
+
+
+def _sketches(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: number of n-grams, key of the set, summary."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,29 +148,39 @@ def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n = len(chunk)
                 text_of, found = shingle_sets(chunk, size)
                 sizes = np.bincount(text_of, minlength=n)
-                keys = np.zeros(n, np.uint64)
-                np.add.at(keys, text_of, mixed(found))
                 cell = text_of * 64 * len(SUMMARY) + (found >> np.uint64(55)).astype(np.int64)
                 odd = np.bincount(cell, minlength=n * 64 * len(SUMMARY)) % 2 == 1
                 bits = np.packbits(odd).view(np.int64).reshape(n, len(SUMMARY))
-                parts = list(_signatures(text_of, found, sizes, percent))
-                of, values = (np.concatenate(x) for x in zip(*parts)) if parts else (text_of, found)
+                keys = _set_keys(text_of, found, sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["doc_id"].slice(at, n),
-                        pa.array(sizes, pa.int64()),
-                        pa.array(mixed(keys + sizes.astype(np.uint64)).view(np.int64)),
-                        _lists(of, values, n),
-                        *map(pa.array, bits.T.copy()),
-                    ],
-                    ["doc_id", "n_shingles", "key", "signatures", *SUMMARY],
+                    [batch["doc_id"].slice(at, n), *map(pa.array, (sizes, keys, *bits.T.copy()))],
+                    ["doc_id", "n_shingles", "key", *SUMMARY],
                 )
                 at += n
 
-    schema = "doc_id long, n_shingles long, key long, signatures array<long>, " + ", ".join(f"{c} long" for c in SUMMARY)
+    schema = "doc_id long, n_shingles long, key long, " + ", ".join(f"{c} long" for c in SUMMARY)
     return docs.mapInArrow(sketch, schema)
 
 
+def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Rows (signature, key) of all sets. `salt` tells rows of equal sets apart,
+    so that many copies can be sorted by several tasks."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"], lower=True):
+                text_of, found = shingle_sets(chunk, size)
+                sizes = np.bincount(text_of, minlength=len(chunk))
+                keys = _set_keys(text_of, found, sizes)
+                for of, values in _signatures(text_of, found, sizes, percent):
+                    yield pa.RecordBatch.from_arrays(
+                        [*map(pa.array, (values.view(np.int64), keys[of], (of % 64).astype(np.int8)))],
+                        ["signature", "key", "salt"],
+                    )
+
+    return docs.select("text").mapInArrow(sign, "signature long, key long, salt byte")
+
+
 def _meeting(signed: DataFrame) -> DataFrame:
     """Distinct rows (signature, key) whose signature other keys have too.
 
@@ -198,6 +219,13 @@ def _plausible(percent: int) -> Column:
     return apart * (100 + percent) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
 
 
+def _shared_at_least(percent: int) -> Column:
+    """The fewest signatures that sets a and b share if they link."""
+    larger = F.greatest("n_shingles_a", "n_shingles_b")
+    different = F.floor(2 * larger * (100 - percent) / (100 + percent))
+    return 1 + F.floor((1 + F.floor(different / SPARE_EVERY)) / 2)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of set keys that link, by exact comparison of their n-grams."""
 
@@ -224,15 +252,14 @@ def near_duplicates(
     `size` is the number of words in an n-gram. Documents must have an id.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    rows = written(_sketches(docs, size, percent), "sketches")
+    rows = written(_sketches(docs, size), "sketches")
     some = rows.where("n_shingles > 0")
     sets = some.groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *SUMMARY)]
     )
     sets = written(sets, "sets")
 
-    signed = some.select(F.explode("signatures").alias("signature"), "key", (F.col("doc_id") % 64).alias("salt"))
-    signed = written(_meeting(signed), "signatures")
+    signed = written(_meeting(_signed(docs, size, percent)), "signatures")
     lowest = signed.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     lowest = written(lowest.select("signature", "low"), "shared-signatures")
     shared = written(signed.join(lowest, "signature").distinct(), "candidates")
@@ -251,8 +278,9 @@ def near_duplicates(
     left = _end(placed, "a", "signature", "low", "component").withColumnRenamed("component", "group_a")
     right = _end(placed, "b", "signature", "component").withColumnRenamed("component", "group_b")
     different = F.expr("a < b AND group_a <> group_b AND a <> low") & _plausible(percent)
-    apart = left.join(right, "signature").where(different).select("a", "b")
-    links = links.union(_linked(apart, sets, docs, size, percent))
+    apart = left.join(right, "signature").where(different)
+    apart = apart.groupBy("a", "b", _shared_at_least(percent).alias("least")).count().where("count >= least")
+    links = links.union(_linked(apart.select("a", "b"), sets, docs, size, percent))
 
     groups = components(links).withColumnRenamed("node", "key")
     named = sets.select("key", "doc_id").join(groups, "key", "left")
