@@ -263,21 +263,22 @@ def near_duplicates(
     lowest = signed.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     lowest = written(lowest.select("signature", "low"), "shared-signatures")
     shared = written(signed.join(lowest, "signature").distinct(), "candidates")
-    stars = shared.where("key <> low").select(F.col("low").alias("a"), F.col("key").alias("b")).distinct()
-    stars = stars.join(_end(sets, "a"), "a").join(_end(sets, "b"), "b").where(_plausible(percent))
+    stars = shared.where("key <> low").groupBy(F.col("low").alias("a"), F.col("key").alias("b")).count()
+    stars = stars.join(_end(sets, "a"), "a").join(_end(sets, "b"), "b")
+    stars = stars.where(_plausible(percent) & (F.col("count") >= _shared_at_least(percent)))
     links = _linked(stars.select("a", "b"), sets, docs, size, percent)
     groups = components(links).withColumnRenamed("node", "key")
 
     # Members of one signature that are still in different groups.
     placed = shared.join(groups, "key", "left").select(
-        "signature", "key", F.coalesce("component", "key").alias("component"), "low"
+        "signature", "key", F.coalesce("component", "key").alias("component")
     )
     split = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     placed = placed.join(split.select("signature"), "signature")
     placed = written(placed.join(sets.drop("doc_id"), "key"), "unconnected")
-    left = _end(placed, "a", "signature", "low", "component").withColumnRenamed("component", "group_a")
+    left = _end(placed, "a", "signature", "component").withColumnRenamed("component", "group_a")
     right = _end(placed, "b", "signature", "component").withColumnRenamed("component", "group_b")
-    different = F.expr("a < b AND group_a <> group_b AND a <> low") & _plausible(percent)
+    different = F.expr("a < b AND group_a <> group_b") & _plausible(percent)
     apart = left.join(right, "signature").where(different)
     apart = apart.groupBy("a", "b", _shared_at_least(percent).alias("least")).count().where("count >= least")
     links = links.union(_linked(apart.select("a", "b"), sets, docs, size, percent))
