@@ -11,9 +11,10 @@ missed. Candidates come from signatures by partition and enumeration:
   parts; leaving out each part in turn gives three signatures, one of which
   the two sets share.
 
-Sets that share a signature are compared with the smallest of them only. What
-that leaves unconnected is then compared pair by pair, so a large group of near
-copies costs a few comparisons per document instead of one for each pair.
+Sets that share a signature are compared with the smallest of them only, then
+with one that each signature picks by hash. What that leaves unconnected is
+compared pair by pair, so a large group of near copies costs a few comparisons
+per document instead of one for each pair.
 Before n-grams are compared exactly, a fixed-size summary of each set rules out
 most pairs that differ too much, and the number of shared signatures those of
 long texts, for which the summary is too small.
@@ -226,6 +227,25 @@ def _shared_at_least(percent: int) -> Column:
     return 1 + F.floor((1 + F.floor(different / SPARE_EVERY)) / 2)
 
 
+def _summary_tells(percent: int) -> Column:
+    """Whether the summaries of sets a and b are large enough for their sizes:
+    those of unrelated sets differ in about half of their bits."""
+    most = (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent) / (100 + percent)
+    return most <= 64 * len(SUMMARY) / 4
+
+
+def _unconnected(shared: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of signatures whose members are in different groups, each
+    with its group and summary."""
+    groups = components(links).withColumnRenamed("node", "key")
+    placed = shared.join(groups, "key", "left").select(
+        "signature", "key", F.coalesce("component", "key").alias("component")
+    )
+    split = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    placed = placed.join(split.select("signature"), "signature")
+    return written(placed.join(sets.drop("doc_id"), "key"), "unconnected")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of set keys that link, by exact comparison of their n-grams."""
 
@@ -267,15 +287,18 @@ def near_duplicates(
     stars = stars.join(_end(sets, "a"), "a").join(_end(sets, "b"), "b")
     stars = stars.where(_plausible(percent) & (F.col("count") >= _shared_at_least(percent)))
     links = _linked(stars.select("a", "b"), sets, docs, size, percent)
-    groups = components(links).withColumnRenamed("node", "key")
+    # Then every signature whose members are still in different groups compares
+    # them with another of them, a different one for each signature.
+    placed = _unconnected(shared, links, sets)
+    chosen = placed.groupBy("signature").agg(F.min_by("key", F.xxhash64("signature", "key")).alias("key"))
+    left = _end(placed.join(chosen, ["signature", "key"]), "a", "signature", "component")
+    right = _end(placed, "b", "signature", "component").withColumnRenamed("component", "group_b")
+    stars = left.join(right, "signature").where("component <> group_b")
+    stars = stars.where(_plausible(percent) & _summary_tells(percent))
+    links = links.union(_linked(stars.select("a", "b"), sets, docs, size, percent))
 
-    # Members of one signature that are still in different groups.
-    placed = shared.join(groups, "key", "left").select(
-        "signature", "key", F.coalesce("component", "key").alias("component")
-    )
-    split = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = placed.join(split.select("signature"), "signature")
-    placed = written(placed.join(sets.drop("doc_id"), "key"), "unconnected")
+    # What is left in different groups is compared pair by pair.
+    placed = _unconnected(shared, links, sets)
     left = _end(placed, "a", "signature", "component").withColumnRenamed("component", "group_a")
     right = _end(placed, "b", "signature", "component").withColumnRenamed("component", "group_b")
     different = F.expr("a < b AND group_a <> group_b") & _plausible(percent)
