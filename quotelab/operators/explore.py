@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from quotelab.functions import quote_columns as qc
 
-BOX_COLUMNS = "n bigint, q1 double, median double, q3 double, whisker_lo double, whisker_hi double, n_outliers bigint"
-
 
 def quote_kpis(df: DataFrame) -> DataFrame:
     """Row count, mean spread, mean best bid and mean best ask of a selection.
@@ -31,18 +29,38 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def spread_histogram(df: DataFrame, bins: int = 50) -> DataFrame:
+def second_totals(df: DataFrame) -> DataFrame:
+    """Per `seconds_in_bucket`: rows, sums and counts of spread, bid and ask,
+    and the limits of the finite spreads. A few hundred rows, from which the
+    KPIs, the spread per second and the histogram's limits of any range follow."""
+    x = qc.spread()
+    sums = {"spread": x, "bid": F.col("bid_price1"), "ask": F.col("ask_price1")}
+    return df.groupBy("seconds_in_bucket").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.sum(value).alias(f"sum_{name}") for name, value in sums.items()],
+        *[F.count(value).alias(f"n_{name}") for name, value in sums.items()],
+        F.min(F.when(_finite(x), x)).alias("least_spread"),
+        F.max(F.when(_finite(x), x)).alias("most_spread"),
+    )
+
+
+def spread_histogram(df: DataFrame, bins: int = 50, totals: DataFrame | None = None) -> DataFrame:
     """Equal-width histogram of the finite level-1 spreads.
 
     With m and M the smallest and largest spread and w = (M - m) / bins,
     `bin = least(floor((x - m) / w), bins - 1)` so that M falls in the last
     bin; all rows fall in bin 0 when M = m. One row per non-empty bin with
-    its `lo`, `hi` edges and `count`.
+    its `lo`, `hi` edges and `count`. `totals`, the `second_totals` of the same
+    rows, save the pass that finds m and M.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
     x = df.select(qc.spread().alias("x")).filter(_finite(F.col("x")))
-    bounds = x.agg(F.struct(F.min("x").alias("m"), F.max("x").alias("mx"))).scalar()
+    if totals is None:
+        limits = x.agg(F.struct(F.min("x").alias("m"), F.max("x").alias("mx")))
+    else:
+        limits = totals.agg(F.struct(F.min("least_spread").alias("m"), F.max("most_spread").alias("mx")))
+    bounds = limits.scalar()
     m, mx = bounds["m"], bounds["mx"]
     w = (mx - m) / F.lit(float(bins))
     b = F.when(mx == m, F.lit(0)).otherwise(
@@ -61,44 +79,32 @@ def spread_by_second(df: DataFrame) -> DataFrame:
     )
 
 
-def _box(values: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """Whiskers and outliers of `values.v` given one-row `quartiles`, which
-    is evaluated once as a scalar subquery."""
-    qs = quartiles.select(F.struct(*quartiles.columns)).scalar()
-    q1, q3 = qs["q1"], qs["q3"]
-    iqr = q3 - q1
-    lo_fence = q1 - F.lit(1.5) * iqr
-    hi_fence = q3 + F.lit(1.5) * iqr
-    v = F.col("v")
-    tails = values.agg(
-        F.min(F.when(v >= lo_fence, v)).cast("double").alias("whisker_lo"),
-        F.max(F.when(v <= hi_fence, v)).cast("double").alias("whisker_hi"),
-        F.count_if((v < lo_fence) | (v > hi_fence)).cast("bigint").alias("n_outliers"),
-    )
-    return tails.select(
-        qs["n"].cast("bigint").alias("n"), q1.alias("q1"), qs["median"].alias("median"), q3.alias("q3"),
-        "whisker_lo", "whisker_hi", "n_outliers",
-    )
-
-
 def liquidity_box(df: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Box-plot statistics of level-1 depth: `n`, quartiles, Tukey whiskers
     (extreme values within 1.5 IQR of the box) and `n_outliers`.
 
-    Exact quartiles interpolate linearly at p * (n - 1) (Spark's
-    `percentile`, which keeps one counter per distinct value; depth is an
-    integer, so that stays small). `exact=False` uses `percentile_approx`
-    with rank error 1 / `accuracy` and fixed memory.
+    The selection is read once, to count the rows of each depth; depth is an
+    integer, so these counts stay small. Exact quartiles interpolate linearly
+    at p * (n - 1). `exact=False` uses `percentile_approx` with rank error
+    1 / `accuracy` and fixed memory, in a pass of its own.
     """
-    values = df.select(qc.liquidity().cast("double").alias("v")).filter(F.col("v").isNotNull())
+    v = F.col("v")
+    values = df.select(qc.liquidity().cast("double").alias("v")).filter(v.isNotNull())
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
     if exact:
-        q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        quartiles = counts.agg(F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")))
     else:
-        q = F.percentile_approx(F.col("v"), [0.25, 0.5, 0.75], accuracy)
-    quartiles = values.agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "n",
-        F.col("q")[0].cast("double").alias("q1"),
-        F.col("q")[1].cast("double").alias("median"),
-        F.col("q")[2].cast("double").alias("q3"),
+        quartiles = values.agg(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy))
+    q = quartiles.scalar()
+    q1, q3 = q[0], q[2]
+    lo_fence, hi_fence = q1 - F.lit(1.5) * (q3 - q1), q3 + F.lit(1.5) * (q3 - q1)
+    outside = (v < lo_fence) | (v > hi_fence)
+    tails = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"),
+        F.min(F.when(v >= lo_fence, v)).alias("whisker_lo"),
+        F.max(F.when(v <= hi_fence, v)).alias("whisker_hi"),
+        F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)).cast("bigint").alias("n_outliers"),
+    )
+    return tails.select(
+        "n", q1.alias("q1"), q[1].alias("median"), q3.alias("q3"), "whisker_lo", "whisker_hi", "n_outliers"
     )
-    return _box(values, quartiles)

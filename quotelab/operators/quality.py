@@ -1,10 +1,8 @@
 """Data-quality checks of the book against its reference data.
 
-Joins with the reference tables happen after the book has been reduced to
-one row per key (instrument or bucket): the join inputs are then as small
-as the reference data itself, and the planner broadcasts them only when its
-size estimate is under the broadcast threshold, falling back to a
-sort-merge join otherwise.
+Counts per key are taken before the join with a reference table. Only late
+snapshots need the bucket's end for every row, so there the book itself is
+joined. The planner broadcasts a reference table only under its size threshold.
 """
 
 from __future__ import annotations
@@ -18,17 +16,15 @@ from quotelab.functions import quote_columns as qc
 def book_validation_summary(book: DataFrame, instruments: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row of data-quality counts over all book rows.
 
-    The book is reduced per delivery (`seq`, collapsing repeated copies
-    map-side) and then per (stock_id, time_id) series: row counts, distinct
-    deliveries and the condition counts. Only those per-series rows meet the
-    reference tables, to find unknown instruments and buckets, before the
-    final sum. No distinct-count expansion of the book is needed.
+    The conditions are counted per (stock_id, time_id) series straight from the
+    scan, so only one row per task and series is shuffled. These rows meet the
+    reference tables, to find unknown instruments and buckets, before the final
+    sum. Distinct deliveries need a pass of their own, over `seq` alone.
     """
     prices = ["bid_price1", "ask_price1", "bid_price2", "ask_price2"]
     pos = (F.col("bid_price1") > 0) & (F.col("ask_price1") > 0)
-    # One row per delivery (seq) and series, collapsed map-side.
-    per_delivery = book.groupBy("stock_id", "time_id", "seq").agg(
-        F.count(F.lit(1)).alias("n"),
+    per_series = book.groupBy("stock_id", "time_id").agg(
+        F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("stock_id").isNull()).alias("missing_stock"),
         F.count_if(qc.bad_price("bid_price1")).alias("bad_bid"),
         F.count_if(qc.bad_price("ask_price1")).alias("bad_ask"),
@@ -37,11 +33,7 @@ def book_validation_summary(book: DataFrame, instruments: DataFrame, sessions: D
         F.count_if(F.col("bid_price2").isNull() | F.col("ask_price2").isNull()).alias("missing_level2"),
         F.count_if(F.greatest(*[F.isnan(c) for c in prices])).alias("nan_price"),
     )
-    flags = ["missing_stock", "bad_bid", "bad_ask", "crossed", "zero_depth", "missing_level2", "nan_price"]
-    distinct_seq = per_delivery.agg(F.countDistinct("seq")).scalar()
-    per_series = per_delivery.groupBy("stock_id", "time_id").agg(
-        F.sum("n").alias("total_rows"), *[F.sum(f).alias(f) for f in flags]
-    )
+    distinct_seq = book.agg(F.countDistinct("seq")).scalar()
     known_stock = instruments.select("stock_id").distinct().withColumn("_known_stock", F.lit(True))
     known_time = sessions.select("time_id").distinct().withColumn("_known_time", F.lit(True))
     tagged = per_series.join(known_stock, "stock_id", "left").join(known_time, "time_id", "left")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelab.functions import quote_columns as qc
 from quotelab.operators import explore as X
 from quotelab.operators import regimes as R
 from quotelab.operators.quotes import seconds_range
@@ -96,17 +95,18 @@ def liquidity_box_approx_job(spark: SparkSession, data_dir: str, lo: int = 0, hi
     return X.liquidity_box(_selection(spark, data_dir, lo, hi), exact=False)
 
 
-def dashboard_row(book: DataFrame, lo: int = 0, hi: int = 59) -> DataFrame:
-    """Selectable bounds of the whole table and the KPIs of the selection, in
-    one pass (conditional aggregates instead of two scans)."""
+def dashboard_row(totals: DataFrame, lo: int = 0, hi: int = 59) -> DataFrame:
+    """Selectable bounds of the whole table and the KPIs of the selection, from
+    the totals per second."""
     sel = F.col("seconds_in_bucket").between(F.lit(lo), F.lit(hi))
-    return book.agg(
+    chosen = lambda name: F.sum(F.when(sel, F.col(name)))
+    return totals.agg(
         F.min("seconds_in_bucket").alias("min_second"),
         F.max("seconds_in_bucket").alias("max_second"),
-        F.count_if(sel).cast("bigint").alias("n_rows"),
-        F.avg(F.when(sel, qc.spread())).alias("avg_spread"),
-        F.avg(F.when(sel, F.col("bid_price1"))).alias("avg_bid_price"),
-        F.avg(F.when(sel, F.col("ask_price1"))).alias("avg_ask_price"),
+        F.coalesce(chosen("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.try_divide(chosen("sum_spread"), chosen("n_spread")).alias("avg_spread"),
+        F.try_divide(chosen("sum_bid"), chosen("n_bid")).alias("avg_bid_price"),
+        F.try_divide(chosen("sum_ask"), chosen("n_ask")).alias("avg_ask_price"),
     )
 
 
@@ -115,16 +115,22 @@ def explore_dashboard_job(
 ) -> DataFrame:
     """All dashboard data for [lo, hi]: the returned row holds the selectable
     bounds and the KPIs; the spread histogram, spread per second, depth box
-    statistics and regime volatility are written as tables beside it."""
+    statistics and regime volatility are written as tables beside it.
+
+    The book is read three times, besides the clustering: for the totals per
+    second, the bins of the histogram and the depths."""
     base = common.out_dir(spark, "dashboard", data_dir, out_dir)
     book = common.book(spark, data_dir)
     selected = seconds_range(book, lo, hi)
-    X.spread_histogram(selected, bins).write.mode("overwrite").parquet(f"{base}/spread_histogram")
-    X.spread_by_second(selected).write.mode("overwrite").parquet(f"{base}/spread_by_second")
+    totals = common.materialise(X.second_totals(book))
+    of_range = seconds_range(totals, lo, hi)
+    X.spread_histogram(selected, bins, of_range).write.mode("overwrite").parquet(f"{base}/spread_histogram")
+    by_second = of_range.select("seconds_in_bucket", F.try_divide("sum_spread", "n_spread").alias("avg_spread"))
+    by_second.orderBy("seconds_in_bucket").write.mode("overwrite").parquet(f"{base}/spread_by_second")
     X.liquidity_box(selected).write.mode("overwrite").parquet(f"{base}/liquidity_box")
     try:
         regimes = R.regime_volatility(session_clustering(spark, data_dir).assignments)
     except R.NoCompleteSessionError:
         regimes = spark.createDataFrame([], "cluster int, regime string, n_sessions bigint, avg_volatility double")
     regimes.write.mode("overwrite").parquet(f"{base}/regime_volatility")
-    return common.materialise(dashboard_row(book, lo, hi))
+    return dashboard_row(totals, lo, hi)

@@ -10,7 +10,7 @@ from quotelab.operators import profile as P
 from quotelab.operators.reports import as_text, fixed, report_lines, write_report
 from quotelab.operators.sampling import sample_fraction, sample_n
 from quotelab.plans import common
-from quotelab.sources.book import BOOK_SCHEMA
+from quotelab.sources.book import BOOK_SCHEMA, read_by_stock, write_by_stock
 
 MARKET_OVERVIEW_SQL = """
 SELECT avg(ask_price1 - bid_price1) AS avg_spread1,
@@ -117,10 +117,6 @@ def seconds_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.seconds_bounds(common.book(spark, data_dir))
 
 
-def _overview_row(df: DataFrame) -> DataFrame:
-    return P.overview(df)
-
-
 def _profile_report(overview: DataFrame, nulls: DataFrame, path: str) -> None:
     head = report_lines(
         overview.withColumn("_order", F.lit(0)),
@@ -149,7 +145,7 @@ def profile_book_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     and are materialised once for the report and the returned row.
     """
     book = common.book(spark, data_dir)
-    overview = common.materialise(_overview_row(book))
+    overview = common.materialise(P.overview(book))
     nulls = common.materialise(P.null_profile(book))
     _profile_report(overview, nulls, common.out_dir(spark, "profile_book", data_dir, out_dir))
     return overview
@@ -159,12 +155,38 @@ def profile_solo_book_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """The same profile for the single-instrument export, tagged with
     instrument 0 and widened to double before any arithmetic."""
     solo = common.solo_book(spark, data_dir)
-    overview = common.materialise(_overview_row(solo))
+    overview = common.materialise(P.overview(solo))
     nulls = common.materialise(P.null_profile(solo))
     _profile_report(overview, nulls, common.out_dir(spark, "profile_solo_book", data_dir, out_dir))
     return overview
 
 
+STOCK_FOLDER_PROFILE_SQL = """
+SELECT CAST(7 AS BIGINT) AS stock_id, count(*) AS total_rows,
+       avg(ask_price1 - bid_price1) AS avg_spread1, avg(ask_price2 - bid_price2) AS avg_spread2,
+       count(DISTINCT time_id) AS unique_times
+FROM book_snapshots WHERE stock_id = 7
+"""
+
+
+def stock_folder_profile_job(
+    spark: SparkSession, data_dir: str, stock_id: int = 7, layout: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Profile of one instrument, read from its own folder only. `layout` is a
+    book with one folder per instrument; without it, one is written first. The
+    text report adds the NULL count of every column."""
+    base = common.out_dir(spark, "stock_folder_profile", data_dir, out_dir)
+    if layout is None:
+        layout = f"{base}/book"
+        write_by_stock(common.book(spark, data_dir), layout)
+    own = read_by_stock(spark, layout).where(F.col("stock_id") == stock_id)
+    overview = common.materialise(P.overview(own))
+    _profile_report(overview, common.materialise(P.null_profile(own)), f"{base}/report-{stock_id}")
+    return overview.select(
+        F.lit(stock_id).cast("bigint").alias("stock_id"), "total_rows", "avg_spread1", "avg_spread2", "unique_times"
+    )
+
+
 def sample_one_percent_job(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of the raw book."""
     return sample_fraction(common.book(spark, data_dir), fraction, seed)

@@ -24,6 +24,7 @@ CASES = [
     (profiling.seconds_bounds_job, profiling.SECONDS_BOUNDS_SQL),
     (profiling.profile_book_job, profiling.PROFILE_BOOK_SQL),
     (profiling.profile_solo_book_job, profiling.PROFILE_SOLO_BOOK_SQL),
+    (profiling.stock_folder_profile_job, profiling.STOCK_FOLDER_PROFILE_SQL),
     (volatility.rolling_features_job, volatility.ROLLING_FEATURES_SQL),
     (loading.minute_bars_job, loading.MINUTE_BARS_SQL),
     (volatility.stock_summary_job, volatility.STOCK_SUMMARY_SQL),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelab.operators import regimes as R
-from quotelab.plans import loading
+from quotelab.plans import explore, loading
 from quotelab.plans import regimes as jobs
 
 
@@ -32,3 +32,19 @@ def test_refinement_that_does_not_end_is_an_error(spark):
     rows = spark.range(40).select(*[(F.col("id") * F.col("id")).cast("double").alias(c) for c in R.FEATURES])
     with pytest.raises(RuntimeError, match="still change"):
         R._refine(rows, list(R.FEATURES), [(0.0, 0.0, 0.0), (1.0, 1.0, 1.0)], 2, max_steps=1)
+
+
+def test_dashboard_tables_equal_their_own_jobs(spark, sf001, scratch):
+    base = f"{scratch}/dashboard"
+    explore.explore_dashboard_job(spark, sf001, out_dir=base)
+    jobs_of = {
+        "spread_histogram": explore.spread_histogram_job,
+        "spread_by_second": explore.spread_by_second_job,
+        "liquidity_box": explore.liquidity_box_job,
+        "regime_volatility": jobs.regime_volatility_job,
+    }
+    for name, job in jobs_of.items():
+        expected = job(spark, sf001)
+        got = spark.read.parquet(f"{base}/{name}").select(expected.columns)
+        for a, b in zip(sorted(map(tuple, got.collect())), sorted(map(tuple, expected.collect())), strict=True):
+            assert a == pytest.approx(b)
