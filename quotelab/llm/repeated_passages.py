@@ -15,6 +15,9 @@ too short texts lose nothing.
    successor are sorted directly. One scan over the buckets of first bytes puts
    each remaining suffix in place from its successor. Neighbours with a common
    prefix of `length` bytes that start at different places are repeats.
+4. An anchor with more text around it than a block holds, such as a licence in
+   very many texts, is not sorted by one task. The hashes of all strings of
+   `length` bytes in its neighbourhoods are sorted over all tasks instead.
 """
 
 from __future__ import annotations
@@ -26,12 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelab.llm.chunks import Chunk, chunks
+from quotelab.llm.chunks import CHUNK_BYTES, Chunk, chunks
 from quotelab.llm.storage import written
 
 LENGTH = 400
 CORE = 300
-#: Neighbourhoods are sorted together up to this many bytes.
+#: Neighbourhoods are sorted together up to this many bytes. Those of an anchor
+#: that has more are compared by hash.
 BLOCK_BYTES = 400_000
 
 
@@ -195,6 +199,77 @@ def _sort_blocks(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(find, "row long, start long, end long")
 
 
+def _hashed_strings(texts: DataFrame, length: int) -> DataFrame:
+    """core, string (hash), row and start of all strings of `length` bytes in
+    the given neighbourhoods."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, CHUNK_BYTES // (2 * length))
+        for whole in batches:
+            for at in range(0, len(whole), step):
+                batch = whole.slice(at, step)
+                pieces = batch["piece"].to_pylist()
+                sizes = np.array([len(piece) for piece in pieces])
+                bounds = np.concatenate([[0], np.cumsum(sizes)])
+                chunk = Chunk(np.frombuffer(b"".join(pieces), np.uint8), bounds, lower=False)
+                n = np.maximum(sizes - length + 1, 0)
+                of = np.repeat(np.arange(len(n)), n)
+                within = np.arange(len(of)) - (np.cumsum(n) - n)[of]
+                places = bounds[of] + within
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["core"].take(pa.array(of)),
+                        pa.array(chunk.hashes(places, places + length).view(np.int64)),
+                        batch["row"].take(pa.array(of)),
+                        pa.array(batch["start"].to_numpy()[of] + within),
+                    ],
+                    ["core", "string", "row", "start"],
+                )
+
+    return texts.select("core", "row", "start", "piece").mapInArrow(find, "core long, string long, row long, start long")
+
+
+def _compare_strings(texts: DataFrame, length: int) -> DataFrame:
+    """The same as `_sort_blocks`, for neighbourhoods in any order and number.
+
+    Equal strings are neighbours in the order of hashes, wherever that order is
+    cut into tasks. `edge` marks the first and last string of a task, which are
+    compared with those of other tasks afterwards.
+    """
+    columns = ["core", "string", "row", "start"]
+
+    def result(rows: np.ndarray, again: np.ndarray, edge: np.ndarray) -> pa.RecordBatch:
+        kept = again | edge
+        return pa.RecordBatch.from_arrays([*map(pa.array, (*rows[:, kept], again[kept], edge[kept]))], [*columns, "again", "edge"])
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, met, first = np.zeros((len(columns), 0), np.int64), np.zeros(0, bool), True
+        for batch in batches:
+            rows = np.concatenate([held, np.stack([batch[c].to_numpy() for c in columns])], axis=1)
+            rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))[: rows.shape[1]]]
+            if not rows.shape[1]:
+                continue
+            same = (rows[:2, 1:] == rows[:2, :-1]).all(0)
+            again = np.append(False, same) | np.append(same, False)
+            again[: len(met)] |= met
+            edge = np.zeros(len(again), bool)
+            edge[0] = first
+            yield result(rows[:, :-1], again[:-1], edge[:-1])
+            held, met, first = rows[:, -1:], again[-1:], first and len(again) == 1
+        yield result(held, met, np.ones(len(met), bool))
+
+    strings = _hashed_strings(texts, length).repartitionByRange(*columns).sortWithinPartitions(*columns)
+    schema = "core long, string long, row long, start long, again boolean, edge boolean"
+    found = written(strings.mapInArrow(neighbours, schema), "strings")
+    place = F.struct("row", "start")
+    edges = found.where("edge").groupBy("core", "string").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    met = found.where("edge").join(edges.where("first < last"), ["core", "string"], "left_semi")
+    places = found.where("again").select("row", "start").union(met.select("row", "start"))
+    # Strings that start less than `length` bytes apart leave no gap.
+    near = places.groupBy("row", F.floor(F.col("start") / length).alias("part"))
+    return near.agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).drop("part")
+
+
 def remove_repeats(
     docs: DataFrame, length: int = LENGTH, core: int = CORE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -213,15 +288,18 @@ def remove_repeats(
     kinds = written(kinds, "neighbourhoods")
     whole = found.where(F.col("size") >= length).join(kinds.where("n > 1").select("core", "around"), ["core", "around"])
     whole = whole.select("row", "start", (F.col("start") + F.col("size")).alias("end"))
-    mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 AND least = 1")
-    wanted = kinds.join(mixed.select("core"), "core").select("core", "one.*")
+    mixed = kinds.groupBy("core").agg(
+        F.count("*").alias("kinds"), F.min("n").alias("least"), (F.sum("one.size") > BLOCK_BYTES).alias("large")
+    )
+    mixed = mixed.where("kinds > 1 AND least = 1").select("core", "large")
+    wanted = kinds.join(mixed, "core").select("core", "large", "one.*")
 
-    spots = wanted.groupBy("row").agg(F.collect_list(F.struct("core", "start", "size")).alias("spots"))
+    spots = wanted.groupBy("row").agg(F.collect_list(F.struct("core", "large", "start", "size")).alias("spots"))
     pieces = rows.join(spots, "row").select("row", F.encode("text", "utf-8").alias("data"), F.explode("spots").alias("s"))
     piece = F.substring("data", (F.col("s.start") + 1).cast("int"), F.col("s.size"))
-    pieces = pieces.select("row", "s.core", "s.start", piece.alias("piece"))
-    sorted_pieces = written(pieces, "texts").repartition("core").sortWithinPartitions("core")
-    spans = whole.union(_sort_blocks(sorted_pieces, length)).distinct()
+    pieces = written(pieces.select("row", "s.core", "s.large", "s.start", piece.alias("piece")), "texts")
+    blocks = pieces.where("NOT large").drop("large").repartition("core").sortWithinPartitions("core")
+    spans = whole.union(_sort_blocks(blocks, length)).union(_compare_strings(pieces.where("large"), length)).distinct()
     spans = written(spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -73,6 +73,31 @@ def test_repeats_equal_those_of_all_strings(spark, core):
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == want[row.doc_id], texts[row.doc_id]
 
 
+def test_passage_in_more_texts_than_one_task_sorts(spark, monkeypatch):
+    draw = random.Random(6)
+    noise = lambda n: "".join(draw.choice("abcdefghij ") for _ in range(n))
+    passage = noise(42)
+    texts = {i: noise(draw.randint(20, 40)) + passage + noise(draw.randint(20, 40)) for i in range(12_000)}
+    sorted_together, sort_blocks = [], repeated_passages._sort_blocks
+
+    def watched(blocks, length):
+        per_anchor = blocks.groupBy("core").agg(F.sum(F.length("piece")).alias("n"))
+        sorted_together.append(per_anchor.agg(F.max("n")).first()[0] or 0)
+        return sort_blocks(blocks, length)
+
+    monkeypatch.setattr(repeated_passages, "_sort_blocks", watched)
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = repeated_passages.remove_repeats(rows, length=40, core=30).collect()
+    assert {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in got} == kept_of(texts, 40)
+    assert max(sorted_together) <= repeated_passages.BLOCK_BYTES
+
+
+@pytest.mark.parametrize("core", [20, 30])
+def test_repeats_compared_by_hash_equal_those_of_all_strings(spark, monkeypatch, core):
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 0)
+    test_repeats_equal_those_of_all_strings(spark, core)
+
+
 def test_no_documents(no_docs):
     assert repeated_passages.remove_repeats(no_docs).count() == 0
     assert lattice_lm.score_documents(no_docs, F.lit(False)).count() == 0
