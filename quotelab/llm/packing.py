@@ -1,7 +1,8 @@
 """Pack tokenised documents into sequences of a fixed length.
 
-Hierarchical residual packing. Every partition first fills sequences of its own
-by best fit, longest pieces first. Nearly full sequences are final. The others
+Hierarchical residual packing. Pieces are first mixed, so that long and short
+ones meet wherever they lie in the input. Every partition then fills sequences
+of its own by best fit, longest pieces first. Nearly full sequences are final. The others
 travel on as single items, several partitions are merged, and best fit joins
 their sequences, until one partition is left. A merge hands on at most
 `CARRIED` sequences, the emptiest ones, because full ones gain nothing from
@@ -173,6 +174,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     members = F.array(F.struct(*[F.col(f"`{c}`") for c in columns])).alias("members")
     items, final, number = pieces.select(F.col("length").cast("long").alias("length"), members), [], 0
     parts = items.rdd.getNumPartitions()
+    # Sorted by hash, every block of a partition is mixed as well.
+    items = items.repartition(parts).sortWithinPartitions(F.xxhash64("members"))
     while True:
         done = written(_pack_round(items, capacity, number, parts == 1), f"packed-{number}")
         final.append(done.where("sequence_id IS NOT NULL"))

@@ -145,6 +145,15 @@ def test_merging_rounds_fill_sequences(spark):
     assert len(filled) <= 1.02 * len(together)
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_long_and_short_pieces_from_different_places_share_sequences(spark, partitions):
+    length = F.when(F.col("doc_id") < 70_000, 51 + F.col("doc_id") % 47).otherwise(1 + F.col("doc_id") % 29)
+    pieces = spark.range(0, 210_000, 1, partitions).toDF("doc_id").withColumn("length", length)
+    lengths = np.array([row.length for row in pieces.select("length").collect()])
+    used = packing.pack(pieces, capacity=100).select("sequence_id").distinct().count()
+    assert used <= 1.02 * len(packing.best_fit(lengths, 100))
+
+
 def luhn(digits: str) -> bool:
     turned = [int(d) for d in reversed(digits)]
     return sum(turned[::2] + [sum(divmod(2 * d, 10)) for d in turned[1::2]]) % 10 == 0
