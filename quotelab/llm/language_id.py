@@ -18,15 +18,15 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelab.llm.sampling import rows_of, sampled_ids
-
-#: Labelled documents the model is fitted on at most, and entries it keeps.
+#: Labelled documents of each language that the model is fitted on, and entries
+#: it keeps: the commonest of all, and the commonest of each language.
 SAMPLE_ROWS = 8_000
 WORDS = 50_000
 GRAMS = 50_000
+OWN_TERMS = 500
 LONGEST_GRAM = 4
 SMOOTHING = 0.5
 UNKNOWN = "und"
@@ -107,14 +107,23 @@ class _Reader(dict):
 
 
 def _frequencies(counts: DataFrame, most: int, languages: tuple[str, ...]) -> dict[str, tuple[float, ...]]:
-    """Log frequencies of the `most` commonest terms, from rows (lang, term, n)."""
+    """Log frequencies of the `most` commonest terms and of the `OWN_TERMS`
+    commonest of each language, from rows (lang, term, n)."""
     totals = dict(counts.groupBy("lang").agg(F.sum("n")).collect())
+    # Counts are scaled to the largest language, so that a term not seen in a
+    # language is as unlikely in a small one as in a large one.
+    largest = max(totals.values(), default=0)
     per_lang = F.map_from_entries(F.collect_list(F.struct("lang", "n")))  # one entry per language
     rows = counts.groupBy("term").agg(F.sum("n").alias("n"), per_lang.alias("by"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "term"))
+    own = counts.withColumn("rank", rank).where(F.col("rank") <= OWN_TERMS).select("term").distinct()
     kept = rows.orderBy(F.desc("n"), "term").limit(most).toArrow().to_pylist()
+    kept += rows.join(own, "term", "left_semi").toArrow().to_pylist()
+
     def of(row: dict) -> tuple[float, ...]:
-        by = dict(row["by"])
-        return tuple(log((by.get(lang, 0) + SMOOTHING) / (totals.get(lang, 0) + SMOOTHING * most)) for lang in languages)
+        seen = {lang: n * largest / totals[lang] for lang, n in dict(row["by"]).items()}
+        return tuple(log((seen.get(lang, 0) + SMOOTHING) / (largest + SMOOTHING * most)) for lang in languages)
+
     return {row["term"]: of(row) for row in kept}
 
 
@@ -125,12 +134,16 @@ def fit(
     lang_col: str = "lang",
     sample_rows: int = SAMPLE_ROWS,
 ) -> LanguageModel:
-    """Fit on documents whose language is given; at most `sample_rows` of them,
-    whole texts each."""
-    named = docs.where(F.col(lang_col).isNotNull())
-    rows = rows_of(named, sampled_ids(named, id_col, sample_rows), id_col)
-    rows = rows.select(F.col(lang_col).alias("lang"), F.lower(F.coalesce(text_col, F.lit(""))).alias("text"))
-    shares = sorted(rows.groupBy("lang").count().collect())
+    """Fit on documents whose language is given: all of a language that has up
+    to `sample_rows`, else about so many, chosen by id. Whole texts each."""
+    named = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"),
+        F.lower(F.coalesce(text_col, F.lit(""))).alias("text"),
+        (F.pmod(F.xxhash64(id_col), F.lit(2**32)) / 2**32).alias("draw"),
+    )
+    sizes = named.groupBy("lang").agg(F.count("*").alias("n"))
+    shares = sorted(sizes.collect())
+    rows = named.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("n") < sample_rows).select("lang", "text")
     languages = tuple(lang for lang, _ in shares)
     total = sum(n for _, n in shares)
     words = (
@@ -146,7 +159,7 @@ def fit(
         return pa.array(found, pa.list_(pa.string()))
 
     parts = words.select("lang", "n", F.explode(all_grams("term")).alias("term"))
-    parts = parts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
+    parts = parts.groupBy("lang", "term").agg(F.sum("n").alias("n")).cache()
     model = LanguageModel(
         languages,
         tuple(log(n / total) for _, n in shares),
@@ -154,4 +167,5 @@ def fit(
         _frequencies(parts, GRAMS, languages),
     )
     words.unpersist()
+    parts.unpersist()
     return model

@@ -248,3 +248,21 @@ def test_languages_of_held_out_documents(given, docs, texts):
     for i, found in docs.select("doc_id", model.predict("text")).collect():
         assert 0 <= found.score <= 1
         assert (found.lang == "und") == (not any(c.isalpha() for c in texts[i] or ""))
+
+
+def test_a_rare_language_is_known(spark, monkeypatch):
+    """Made-up languages that share most letters and some words."""
+    monkeypatch.setattr(language_id, "WORDS", 100)
+    monkeypatch.setattr(language_id, "GRAMS", 100)
+    draw = random.Random(9)
+    words = {
+        lang: ["".join(draw.choice(letters) for _ in range(draw.randint(3, 7))) for _ in range(300)] + ["both", "same"]
+        for lang, letters in (("common", "abcdefghijklm"), ("rare", "ijklmnopqrstu"))
+    }
+    text = lambda lang: " ".join(draw.choice(words[lang]) for _ in range(30))
+    langs = ["common"] * 4000 + ["rare"] * 4
+    docs = spark.createDataFrame([(i, lang, text(lang)) for i, lang in enumerate(langs)], "doc_id long, lang string, text string")
+    model = language_id.fit(docs, sample_rows=200)
+    tried = spark.createDataFrame([(lang, text(lang)) for lang in words for _ in range(50)], "lang string, text string")
+    rows = tried.select("lang", model.predict("text")["lang"].alias("guess")).collect()
+    assert held_out_accuracy(rows, "lang", "guess") == 1
