@@ -95,7 +95,9 @@ def _signatures(text_of: np.ndarray, found: np.ndarray, sizes: np.ndarray, perce
     bands = Bands(percent, int(sizes.max(initial=1)))
     starts = np.concatenate([[0], np.cumsum(sizes)])
     for texts, band in bands.of(sizes):
-        texts, band = texts[sizes[texts] > 0], band[sizes[texts] > 0]
+        # Where linked sets can't differ they are equal and have one key.
+        wanted = (sizes[texts] > 0) & (bands.most_different(band) > 0)
+        texts, band = texts[wanted], band[wanted]
         if not len(texts):
             continue
         different = bands.most_different(band)

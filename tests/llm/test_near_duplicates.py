@@ -8,7 +8,7 @@ import re
 import pytest
 
 from quotelab.llm.components import components
-from quotelab.llm.jaccard_join import near_duplicates
+from quotelab.llm.jaccard_join import _signed, near_duplicates
 
 
 def shingles(text: str | None, size: int) -> frozenset:
@@ -66,6 +66,11 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent):
     assert len(got) == len(texts)
 
 
+def test_very_short_texts_are_no_candidates(spark):
+    texts = [(" ".join(f"w{i}" for i in range(n, n + n % 4 + 1)),) for n in range(400)]
+    assert _signed(spark.createDataFrame(texts, "text string"), 3, 90).count() == 0
+
+
 def test_no_documents(no_docs):
     assert near_duplicates(no_docs).count() == 0
 
