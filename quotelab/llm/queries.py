@@ -1,7 +1,8 @@
 """The text operators applied to a folder of Parquet tables.
 
-Each function takes (spark, data_dir), runs one operator over the whole
-`documents` table and returns one row per document or piece.
+Most functions take (spark, data_dir), run one operator over the whole
+`documents` table and return one row per document or piece. Others read the
+`embeddings` or `pages`, or take conversations as a DataFrame.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelab.llm import (
     byte_bpe,
+    conversation_trie,
     exact_dedup,
     jaccard_join,
     language_id,
@@ -20,6 +22,8 @@ from quotelab.llm import (
     pu_quality,
     quality_rules,
     repeated_passages,
+    url_reputation,
+    whitening,
 )
 from quotelab.llm.sampling import fold
 from quotelab.sources.paths import table_path
@@ -112,3 +116,61 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts behind the quality rules, and whether each document is kept."""
     docs = documents(spark, data_dir)
     return quality_rules.judge(docs, quality_rules.fit(docs, labels(spark, data_dir)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of all embeddings, one row for each value."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    model = whitening.fit(vectors)
+    found = vectors.where(model.fits("embedding")).select("vec_id", model.whiten("embedding").alias("found"))
+    found = found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error(vectors)).cast("double").alias("identity_error"),
+    )
+
+
+#: Verdicts for hosts and the starts of their paths.
+URL_RULES = (
+    ("block", "net/"),
+    ("allow", "example.net/en/"),
+    ("block", "example.com/de/"),
+    ("allow", "org/fr/"),
+)
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to allow, by rules and by the reputation of their hosts.
+
+    The last number in the path of a url names the document made from the page.
+    A page is bad if that document is labelled as toxic or of low quality.
+    """
+    marks = labels(spark, data_dir).groupBy("doc_id").agg(
+        F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
+    )
+    pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url")
+    number = F.regexp_extract(url_reputation.path_of("url"), r"([0-9]+)[^0-9]*$", 1).try_cast("long")
+    pages = pages.withColumn("doc_id", number).join(marks, "doc_id", "left")
+    judged = url_reputation.judge(pages, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The beginnings that conversations share, with a digest of those that end there."""
+    tree = conversation_trie.shared_beginnings(turns, conversations)
+    nodes = tree.nodes.join(conversation_trie.ends_digests(tree.ends), ["high", "low"], "left")
+    return nodes.select(
+        "conv_id",
+        F.col("depth").cast("long").alias("depth"),
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"),
+    )
