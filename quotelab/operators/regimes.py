@@ -19,7 +19,7 @@ from math import isclose
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEATURES = ("mean_spread", "mean_volatility", "mean_price_change")
@@ -164,11 +164,32 @@ def cluster_sessions(
     vol = cols.index("mean_volatility") if "mean_volatility" in cols else 0
     order = sorted(range(len(centers)), key=lambda j: (centers[j][vol], centers[j]))
     centers = [centers[j] for j in order]
-    cluster = _nearest(cols, centers)
-    assignments = features.withColumn("cluster", cluster.cast("int")).withColumn(
-        "regime", regime_name(F.col("cluster"), len(centers))
-    )
-    return Clustering(model=model, centers=centers, assignments=assignments)
+    return Clustering(model=model, centers=centers, assignments=label_regimes(features, centers, cols))
+
+
+def label_regimes(
+    features: DataFrame, centers: Sequence[Sequence[float]], cols: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Add `cluster`, the number of the nearest centre, and its `regime` name."""
+    labelled = features.withColumn("cluster", _nearest(cols, centers).cast("int"))
+    return labelled.withColumn("regime", regime_name(F.col("cluster"), len(centers)))
+
+
+def save_centres(
+    spark: SparkSession, centers: Sequence[Sequence[float]], path: str, cols: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Write the centres as a table, one row per regime, which replaces an
+    earlier one, and return it. Other rows can be labelled from it later."""
+    schema = ", ".join(["cluster int", *(f"{c} double" for c in cols)])
+    rows = spark.createDataFrame([(i, *centre) for i, centre in enumerate(centers)], schema)
+    rows = rows.select("cluster", regime_name(F.col("cluster"), len(centers)).alias("regime"), *cols)
+    rows.coalesce(1).write.mode("overwrite").parquet(path)
+    return rows
+
+
+def saved_centres(spark: SparkSession, path: str, cols: Sequence[str] = FEATURES) -> list[tuple[float, ...]]:
+    """The centres of a saved table, in the order of their clusters."""
+    return [tuple(row[c] for c in cols) for row in spark.read.parquet(path).orderBy("cluster").collect()]
 
 
 def cluster_profile(clustered: DataFrame) -> DataFrame:

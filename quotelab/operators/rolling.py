@@ -104,18 +104,21 @@ def rolling_features(
     n: int = DEFAULT_FRAME,
     tiebreak: Sequence[str] = ("seq",),
     chunk_seconds: int = CHUNK_SECONDS,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """One row per clean quote: spread, mid price, rolling spread and mid
     means, previous mid, price change and rolling volatility over the last
     `n` observations of its series.
 
     Copies of a quote are observations like any other. Quotes that tie in all
-    ordering columns are taken by spread, then mid price.
+    ordering columns are taken by spread, then mid price. Quotes that differ in
+    the columns `apart` form series of their own; these columns are returned too.
     """
     if n < 1:
         raise ValueError("frame size must be at least 1")
     tb = [c for c in _tiebreak(clean, tiebreak) if c not in SERIES]
-    keys = [*tb[:1], *SERIES, "seconds_in_bucket", *tb[1:]]
+    series = [*SERIES, *apart]
+    keys = [*tb[:1], *SERIES, "seconds_in_bucket", *tb[1:], *apart]
     quotes = clean.select(
         *keys,
         qc.spread().alias("spread"),
@@ -125,7 +128,7 @@ def rolling_features(
     # Rows at the start of a chunk that look back past it: `lag` needs one
     # earlier row even where the frame needs none.
     edge = max(n - 1, 1)
-    within = Window.partitionBy(*SERIES, "_chunk").orderBy("seconds_in_bucket", *tb, "spread", "mid_price")
+    within = Window.partitionBy(*series, "_chunk").orderBy("seconds_in_bucket", *tb, "spread", "mid_price")
     local = quotes.select(
         "*",
         *_stats(within.rowsBetween(-(n - 1), 0), within),
@@ -133,7 +136,7 @@ def rolling_features(
         F.lead(F.lit(True), edge).over(within).isNull().alias("_last"),
     )
     columns = [*keys, "spread", "mid_price", *STATS]
-    across = Window.partitionBy(*SERIES).orderBy("_chunk", "_i")
+    across = Window.partitionBy(*series).orderBy("_chunk", "_i")
     edges = local.filter((F.col("_i") <= edge) | F.col("_last")).select(
         *keys, "spread", "mid_price", "_i", *_stats(across.rowsBetween(-(n - 1), 0), across)
     )

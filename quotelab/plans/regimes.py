@@ -43,12 +43,27 @@ def regime_centres_job(
     table that replaces the previous one. Sending each bucket to its nearest
     centre gives the regimes again without another fit."""
     centres = session_clustering(spark, data_dir, k, seed).centers
-    rows = spark.createDataFrame(
-        [(i, *centre) for i, centre in enumerate(centres)], "cluster int, " + ", ".join(f"{c} double" for c in R.FEATURES)
+    return R.save_centres(spark, centres, common.out_dir(spark, "regime_centres", data_dir, out_dir))
+
+
+def regime_scoring_job(
+    spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42, out_dir: str | None = None
+) -> DataFrame:
+    """Regimes learned on all trading days but the latest, whose buckets are
+    labelled from the saved centres without another fit.
+
+    One row per complete bucket of the trading calendar; `is_new` marks those of
+    the latest day. Raises `NoCompleteSessionError` if there is no earlier day.
+    """
+    path = common.out_dir(spark, "regime_scoring", data_dir, out_dir)
+    calendar = common.sessions(spark, data_dir).select("time_id", "trade_date")
+    dated = complete_features(spark, data_dir).join(calendar.where("trade_date IS NOT NULL"), "time_id")
+    latest = dated.agg(F.max("trade_date")).first()[0]
+    is_new = F.col("trade_date") == F.lit(latest).cast("date")
+    R.save_centres(spark, R.cluster_sessions(dated.where(~is_new), k=k, seed=seed).centers, path)
+    return R.label_regimes(dated, R.saved_centres(spark, path)).select(
+        "time_id", "trade_date", is_new.alias("is_new"), *R.FEATURES, "cluster", "regime"
     )
-    rows = rows.select("cluster", R.regime_name(F.col("cluster"), len(centres)).alias("regime"), *R.FEATURES)
-    rows.coalesce(1).write.mode("overwrite").parquet(common.out_dir(spark, "regime_centres", data_dir, out_dir))
-    return rows
 
 
 def regime_clustering_job(

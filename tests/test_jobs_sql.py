@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from quotelab.plans import explore, loading, profiling, quality, volatility
+from quotelab.plans import curation, explore, loading, profiling, quality, volatility
 
 CASES = [
     (loading.read_book_job, loading.READ_BOOK_SQL),
@@ -42,12 +42,16 @@ CASES = [
     (quality.book_validation_summary_job, quality.BOOK_VALIDATION_SUMMARY_SQL),
     (quality.unknown_stocks_job, quality.UNKNOWN_STOCKS_SQL),
     (quality.late_snapshots_by_session_job, quality.LATE_SNAPSHOTS_BY_SESSION_SQL),
+    (quality.late_feature_revisions_job, quality.LATE_FEATURE_REVISIONS_SQL),
+    (curation.curated_book_job, curation.CURATED_BOOK_SQL),
 ]
 
 
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
+        if pd.api.types.infer_dtype(df[c], skipna=True) == "date":
+            df[c] = pd.to_datetime(df[c])
         s = df[c]
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             df[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
