@@ -61,8 +61,16 @@ def sample_n(
         if bound >= 1.0 or candidates.count() >= n:
             break
         bound = min(1.0, bound * 2.0)
-    order = [F.col(_DRAW)] + [F.col(c) for c in df.columns]
-    return candidates.orderBy(*order).limit(n).drop(_DRAW)
+    return smallest_draws(candidates.drop(_DRAW), n, seed, key)
+
+
+def smallest_draws(
+    df: DataFrame, n: int, seed: int = 42, key: Sequence[str] | None = None
+) -> DataFrame:
+    """The `n` rows with the smallest draws: the sample of `sample_n`, from rows
+    that are few already. Samples of parts of a table merge into that of the
+    whole by drawing from their union."""
+    return _draw(df, seed, key).orderBy(_DRAW, *df.columns).limit(n).drop(_DRAW)
 
 
 def head_rows(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:

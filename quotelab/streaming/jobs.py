@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelab.operators import regimes as R
+from quotelab.plans.regimes import session_clustering
 from quotelab.sources.paths import output_root, source_tag, table_path
 from quotelab.streaming import live
 from quotelab.streaming.live import StreamPaths
@@ -53,16 +55,44 @@ def stream_market_overview_job(spark: SparkSession, data_dir: str, root: str | N
 def stream_rolling_features_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rolling features maintained from the feed."""
     source = table_path(data_dir, BOOK)
-    return live.rolling_features(spark, source, _paths(spark, "rolling", source, root))
+    return live.rolling_features(spark, source, _paths(spark, "rolling_features", source, root))
 
 
 def stream_session_features_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bucket regime features maintained from the feed."""
     source = table_path(data_dir, BOOK)
-    return live.session_features(spark, source, _paths(spark, "rolling", source, root))
+    return live.session_features(spark, source, _paths(spark, "session_features", source, root))
 
 
 def stream_top_volatile_stocks_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Live top-ten volatility ranking maintained from the feed."""
     source = table_path(data_dir, BOOK)
-    return live.top_volatile_stocks(spark, source, _paths(spark, "rolling", source, root))
+    return live.top_volatile_stocks(spark, source, _paths(spark, "top_volatile_stocks", source, root))
+
+
+def stream_liquidity_box_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Live box statistics of depth in seconds 0 to 59."""
+    source = table_path(data_dir, BOOK)
+    return live.liquidity_box(spark, source, _paths(spark, "liquidity_box", source, root))
+
+
+def stream_sample_fixed_size_job(
+    spark: SparkSession, data_dir: str, n: int = 50_000, seed: int = 42, root: str | None = None
+) -> DataFrame:
+    """Live uniform sample of book rows."""
+    source = table_path(data_dir, BOOK)
+    return live.sample_fixed_size(spark, source, _paths(spark, f"sample-{n}-{seed}", source, root), n, seed)
+
+
+def stream_regime_assignments_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Live market regime of each bucket.
+
+    The centres are fitted on the book before the stream first starts. They are
+    saved with it, and stay the same whenever it resumes.
+    """
+    source = table_path(data_dir, BOOK)
+    paths = _paths(spark, "regime_assignments", source, root)
+    centres = paths.table("centres")
+    if not live.exists(spark, f"{centres}/_SUCCESS"):
+        R.save_centres(spark, session_clustering(spark, data_dir).centers, centres)
+    return live.regime_assignments(spark, source, paths, R.saved_centres(spark, centres))
