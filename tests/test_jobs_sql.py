@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from quotelab.plans import curation, explore, loading, profiling, quality, volatility
+from quotelab.plans import curation, explore, loading, market, profiling, quality, volatility
 
 CASES = [
     (loading.read_book_job, loading.READ_BOOK_SQL),
@@ -44,6 +44,10 @@ CASES = [
     (quality.late_snapshots_by_session_job, quality.LATE_SNAPSHOTS_BY_SESSION_SQL),
     (quality.late_feature_revisions_job, quality.LATE_FEATURE_REVISIONS_SQL),
     (curation.curated_book_job, curation.CURATED_BOOK_SQL),
+    (market.daily_liquidity_job, market.DAILY_LIQUIDITY_SQL),
+    (market.imbalance_signal_job, market.IMBALANCE_SIGNAL_SQL),
+    (market.aligned_mid_prices_job, market.ALIGNED_MID_PRICES_SQL),
+    (market.market_betas_job, market.MARKET_BETAS_SQL),
 ]
 
 
