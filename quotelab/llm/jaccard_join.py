@@ -15,9 +15,10 @@ Sets that share a signature are compared with the smallest of them only, then
 with one that each signature picks by hash. What that leaves unconnected is
 compared pair by pair, so a large group of near copies costs a few comparisons
 per document instead of one for each pair.
-Before n-grams are compared exactly, a fixed-size summary of each set rules out
-most pairs that differ too much, and the number of shared signatures those of
-long texts, for which the summary is too small.
+Before n-grams are compared exactly, a summary of each set rules out nearly all
+pairs that differ too much. It has one size for all sets: of a large set it
+holds a sample, chosen by hash. Two linked sets are then ruled out with a
+probability below 1e-15, which is that of equal hashes of different n-grams.
 
 Words are runs of characters other than space and `\\t` to `\\r`, with A-Z in
 lower case. A document with fewer words than an n-gram has its whole sequence
@@ -36,14 +37,22 @@ from pyspark.sql import functions as F
 
 from quotelab.llm.chunks import Chunk, chunks, mixed
 from quotelab.llm.components import components
-from quotelab.llm.storage import written
+from quotelab.llm.storage import finished, written
 
 PARTS = 3
 #: One spare partition for so many n-grams that linked sets can differ in.
 SPARE_EVERY = 32
-#: Summary of a set: one bit for each of 512 cells, set where an odd number of
-#: n-grams falls. Two sets differ in at least as many n-grams as bits.
-SUMMARY = [f"bits_{i}" for i in range(8)]
+#: Summary of a set: 512 cells with a bit each, set where an odd number of
+#: n-grams falls. Two sets differ in at least as many n-grams as bits. In bands
+#: of sets of more than SAMPLED n-grams, all sets are halved by hash, `level`
+#: times, until they are as small. A signature holds the level of its band in its
+#: last bits, and a set has a summary for each of its two bands.
+SAMPLED = 512
+LEVELS = 32
+WORDS = range(8)
+SUMMARY = ["level", *(f"own_{i}" for i in WORDS), *(f"next_{i}" for i in WORDS)]
+#: A linked pair is ruled out with a probability below exp(-DOUBT).
+DOUBT = 35
 
 
 def shingle_sets(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,10 +93,17 @@ class Bands:
         reaches = np.flatnonzero(sizes * 100 >= (self.tops[band] + 1) * self.percent)
         return [(np.arange(len(sizes)), band), (reaches, band[reaches] + 1)]
 
+    def top(self, band: np.ndarray) -> np.ndarray:
+        """The largest size in a band."""
+        return np.append(self.tops, max(self.tops[-1] + 1, self.tops[-1] * 10_000 // self.percent**2))[band]
+
     def most_different(self, band: np.ndarray) -> np.ndarray:
         """The most n-grams that only one of two linked sets of a band has."""
-        tops = np.append(self.tops, max(self.tops[-1] + 1, self.tops[-1] * 10_000 // self.percent**2))
-        return 2 * tops[band] * (100 - self.percent) // (100 + self.percent)
+        return 2 * self.top(band) * (100 - self.percent) // (100 + self.percent)
+
+    def level(self, band: np.ndarray) -> np.ndarray:
+        """How often the sets of a band are halved for their summaries."""
+        return np.ceil(np.log2(np.maximum(self.top(band), SAMPLED) / SAMPLED)).astype(np.int64)
 
 
 def _signatures(text_of: np.ndarray, found: np.ndarray, sizes: np.ndarray, percent: int):
@@ -119,10 +135,12 @@ def _signatures(text_of: np.ndarray, found: np.ndarray, sizes: np.ndarray, perce
         number = np.arange(len(of)) - np.repeat(np.cumsum(partitions) - partitions, partitions)
         thin = np.bincount(of[filled.sum(1) <= 1], minlength=len(texts))
         with_empty = (thin > (spare + 1) // 2)[of]
+        level = bands.level(band)[of].astype(np.uint64)
         for left_out in range(PARTS):
             a, b = (left_out + 1) % PARTS, (left_out + 2) % PARTS
             tag = (band[of] * 2**32 + number * PARTS + left_out).astype(np.uint64)
             value = mixed(mixed(mixed(tag) + sums[:, a]) + sums[:, b])
+            value = value - value % np.uint64(LEVELS) + level
             kept = filled[:, a] | filled[:, b] | with_empty
             yield texts[of[kept]], value[kept]
 
@@ -141,8 +159,18 @@ def _set_keys(text_of: np.ndarray, found: np.ndarray, sizes: np.ndarray) -> np.n
     return mixed(keys + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: number of n-grams, key of the set, summary."""
+def _parities(text_of: np.ndarray, found: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Summaries of the sets of a chunk, each halved `level` times."""
+    shift = level[text_of].astype(np.uint64)
+    sampled = found >> shift << shift == found
+    cells = 64 * len(WORDS)
+    cell = text_of[sampled] * cells + (found[sampled] >> np.uint64(32)).astype(np.int64) % cells
+    odd = np.bincount(cell, minlength=len(level) * cells) % 2 == 1
+    return np.packbits(odd).view(np.int64).reshape(len(level), len(WORDS))
+
+
+def _sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document: number of n-grams, key of the set, summaries."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,17 +179,18 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 n = len(chunk)
                 text_of, found = shingle_sets(chunk, size)
                 sizes = np.bincount(text_of, minlength=n)
-                cell = text_of * 64 * len(SUMMARY) + (found >> np.uint64(55)).astype(np.int64)
-                odd = np.bincount(cell, minlength=n * 64 * len(SUMMARY)) % 2 == 1
-                bits = np.packbits(odd).view(np.int64).reshape(n, len(SUMMARY))
+                bands = Bands(percent, int(sizes.max(initial=1)))
+                band = np.searchsorted(bands.tops, sizes)
+                level = bands.level(band)
+                bits = [_parities(text_of, found, own) for own in (level, bands.level(band + 1))]
                 keys = _set_keys(text_of, found, sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(at, n), *map(pa.array, (sizes, keys, *bits.T.copy()))],
+                    [batch["doc_id"].slice(at, n), *map(pa.array, (sizes, keys, level, *np.hstack(bits).T.copy()))],
                     ["doc_id", "n_shingles", "key", *SUMMARY],
                 )
                 at += n
 
-    schema = "doc_id long, n_shingles long, key long, " + ", ".join(f"{c} long" for c in SUMMARY)
+    schema = ", ".join(f"{c} long" for c in ("doc_id", "n_shingles", "key", *SUMMARY))
     return docs.mapInArrow(sketch, schema)
 
 
@@ -210,16 +239,24 @@ def _meeting(signed: DataFrame) -> DataFrame:
     return ordered.select("signature", "key").mapInArrow(neighbours, "signature long, key long")
 
 
-def _end(sets: DataFrame, end: str, *more: str) -> DataFrame:
-    """Rows about one end of a pair, in columns named for it; `more` as they are."""
-    own = [F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", *SUMMARY)]
-    return sets.select(F.col("key").alias(end), *own, *more)
+def _with_set(rows: DataFrame, sets: DataFrame, end: str) -> DataFrame:
+    """Add the size and summary of the set whose key is in column `end`, for the
+    `level` of each row."""
+    found = rows.join(sets.select(F.col("key").alias(end), "n_shingles", F.col("level").alias("own"), *SUMMARY[1:]), end)
+    bits = [F.when(F.col("level") == F.col("own"), F.col(f"own_{i}")).otherwise(F.col(f"next_{i}")) for i in WORDS]
+    named = [bit.alias(f"bits_{i}_{end}") for i, bit in zip(WORDS, bits)]
+    return found.select(*rows.columns, F.col("n_shingles").alias(f"n_shingles_{end}"), *named)
 
 
 def _plausible(percent: int) -> Column:
-    """Whether sets a and b differ in no more bits than linked sets can."""
-    apart = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SUMMARY)
-    return apart * (100 + percent) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
+    """Whether the summaries of sets a and b differ in no more bits than those of
+    linked sets can."""
+    apart = sum(F.bit_count(F.col(f"bits_{i}_a").bitwiseXOR(F.col(f"bits_{i}_b"))) for i in WORDS)
+    most = (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent) / (100 + percent)
+    # Of a sample, this is the mean. The margin is that of Bernstein's inequality.
+    mean = most / F.pow(F.lit(2.0), F.col("level"))
+    margin = F.when(F.col("level") == 0, 0.0).otherwise(DOUBT / 3 + F.sqrt((DOUBT / 3) ** 2 + 2 * DOUBT * mean))
+    return apart <= mean + margin
 
 
 def _shared_at_least(percent: int) -> Column:
@@ -229,23 +266,27 @@ def _shared_at_least(percent: int) -> Column:
     return 1 + F.floor((1 + F.floor(different / SPARE_EVERY)) / 2)
 
 
-def _summary_tells(percent: int) -> Column:
-    """Whether the summaries of sets a and b are large enough for their sizes:
-    those of unrelated sets differ in about half of their bits."""
-    most = (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent) / (100 + percent)
-    return most <= 64 * len(SUMMARY) / 4
+def _labels(links: DataFrame) -> DataFrame:
+    """Nodes of links, each with a `group`: a node it is connected to, the
+    smallest within two steps at least. Nodes of one group are connected; large
+    groups of near copies, which share a neighbour, nearly always get one."""
+    both = links.union(links.select("b", "a")).toDF("key", "other")
+    nearest = both.groupBy("key").agg(F.least("key", F.min("other")).alias("group"))
+    further = nearest.toDF("group", "next")
+    return nearest.join(further, "group").select("key", F.col("next").alias("group"))
+
+
+def _level() -> Column:
+    """The level that a signature holds."""
+    return F.pmod("signature", F.lit(LEVELS)).alias("level")
 
 
-def _unconnected(shared: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+def _unconnected(shared: DataFrame, links: DataFrame) -> DataFrame:
     """The members of signatures whose members are in different groups, each
-    with its group and summary."""
-    groups = components(links).withColumnRenamed("node", "key")
-    placed = shared.join(groups, "key", "left").select(
-        "signature", "key", F.coalesce("component", "key").alias("component")
-    )
-    split = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = placed.join(split.select("signature"), "signature")
-    return written(placed.join(sets.drop("doc_id"), "key"), "unconnected")
+    with its group."""
+    placed = shared.join(_labels(links), "key", "left").select("signature", "key", F.coalesce("group", "key").alias("group"))
+    split = placed.groupBy("signature").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
+    return written(placed.join(split.select("signature"), "signature"), "unconnected")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -274,7 +315,11 @@ def near_duplicates(
     `size` is the number of words in an n-gram. Documents must have an id.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    rows = written(_sketches(docs, size), "sketches")
+    return finished(docs.sparkSession, "near-duplicates", lambda: _groups(docs, size, percent))
+
+
+def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    rows = written(_sketches(docs, size, percent), "sketches")
     some = rows.where("n_shingles > 0")
     sets = some.groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *SUMMARY)]
@@ -283,36 +328,39 @@ def near_duplicates(
 
     signed = written(_meeting(_signed(docs, size, percent)), "signatures")
     lowest = signed.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    lowest = written(lowest.select("signature", "low"), "shared-signatures")
-    shared = written(signed.join(lowest, "signature").distinct(), "candidates")
-    stars = shared.where("key <> low").groupBy(F.col("low").alias("a"), F.col("key").alias("b")).count()
-    stars = stars.join(_end(sets, "a"), "a").join(_end(sets, "b"), "b")
-    stars = stars.where(_plausible(percent) & (F.col("count") >= _shared_at_least(percent)))
-    links = _linked(stars.select("a", "b"), sets, docs, size, percent)
+    shared = written(signed.join(lowest.select("signature", "low"), "signature").distinct(), "candidates")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _linked(pairs.select("a", "b"), sets, docs, size, percent)
+
+    def members(placed: DataFrame, end: str) -> DataFrame:
+        rows = placed.select("signature", _level(), F.col("key").alias(end), F.col("group").alias(f"group_{end}"))
+        return _with_set(rows, sets, end)
+
+    enough = F.col("count") >= _shared_at_least(percent)
+    stars = shared.where("key <> low").groupBy(F.col("low").alias("a"), F.col("key").alias("b"))
+    stars = stars.agg(F.count("*").alias("count"), F.min(_level()).alias("level"))
+    links = linked(_with_set(_with_set(stars, sets, "a"), sets, "b").where(_plausible(percent) & enough))
     # Then every signature whose members are still in different groups compares
     # them with another of them, a different one for each signature.
-    placed = _unconnected(shared, links, sets)
+    placed = _unconnected(shared.drop("low"), links)
     chosen = placed.groupBy("signature").agg(F.min_by("key", F.xxhash64("signature", "key")).alias("key"))
-    left = _end(placed.join(chosen, ["signature", "key"]), "a", "signature", "component")
-    right = _end(placed, "b", "signature", "component").withColumnRenamed("component", "group_b")
-    stars = left.join(right, "signature").where("component <> group_b")
-    stars = stars.where(_plausible(percent) & _summary_tells(percent))
-    links = links.union(_linked(stars.select("a", "b"), sets, docs, size, percent))
+    some_of = members(placed.join(chosen, ["signature", "key"]), "a")
+    stars = some_of.join(members(placed, "b"), ["signature", "level"]).where("group_a <> group_b")
+    links = links.union(linked(stars.where(_plausible(percent))))
 
     # What is left in different groups is compared pair by pair.
-    placed = _unconnected(shared, links, sets)
-    left = _end(placed, "a", "signature", "component").withColumnRenamed("component", "group_a")
-    right = _end(placed, "b", "signature", "component").withColumnRenamed("component", "group_b")
+    placed = _unconnected(shared.drop("low"), links)
     different = F.expr("a < b AND group_a <> group_b") & _plausible(percent)
-    apart = left.join(right, "signature").where(different)
+    apart = members(placed, "a").join(members(placed, "b"), ["signature", "level"]).where(different)
     apart = apart.groupBy("a", "b", _shared_at_least(percent).alias("least")).count().where("count >= least")
-    links = links.union(_linked(apart.select("a", "b"), sets, docs, size, percent))
+    links = links.union(linked(apart))
 
     groups = components(links).withColumnRenamed("node", "key")
     named = sets.select("key", "doc_id").join(groups, "key", "left")
     named = named.select("key", "doc_id", F.coalesce("component", "key").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = written(named.join(smallest, "component").select("key", "component_id"), "groups")
+    named = named.join(smallest, "component").select("key", "component_id")
     found = some.select("doc_id", "n_shingles", "key").join(named, "key").select("doc_id", "n_shingles", "component_id")
     alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return found.union(alone)
