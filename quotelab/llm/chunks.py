@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are taken together up to this many bytes; a longer text stands alone.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
