@@ -3,8 +3,9 @@
 Positive-unlabelled learning: unlabelled text is a mixture in which good texts
 have the share `prior`. The risk of calling a text bad is therefore that of the
 unlabelled texts less `prior` times that of the positives. Where this estimate
-turns negative the model has begun to learn the sample by heart, and the step
-goes back up that part of the risk instead of down (the non-negative estimator).
+turns negative by more than sampling explains, the model has begun to learn the
+sample by heart, and the step goes back up that part of the risk instead of down
+(the non-negative estimator).
 
 The model is linear over `features`, with the logistic loss, so its scores are
 probabilities of being good. A null or empty text gets the score of a text
@@ -28,6 +29,9 @@ SAMPLE_ROWS = 6_000
 STEPS = 300
 STEP_SIZE = 0.05
 DECAY = 1e-4
+#: The estimated risk may fall below zero by so many of its standard errors. With
+#: none, a model that separates both kinds well would be pushed back too early.
+TOLERANCE = 3
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -46,8 +50,10 @@ def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float)
         # Slopes of the loss log(1 + exp(-x)) of "good" and log(1 + exp(x)) of "bad".
         good = prior * (positive.T @ (_sigmoid(p) - 1)) / len(p)
         bad = unlabelled.T @ _sigmoid(u) / len(u) - prior * (positive.T @ _sigmoid(p)) / len(p)
-        bad_risk = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
-        slope = (good + bad if bad_risk >= 0 else -bad) + DECAY * weights
+        of_p, of_u = np.logaddexp(0, p), np.logaddexp(0, u)
+        bad_risk = of_u.mean() - prior * of_p.mean()
+        error = np.sqrt(of_u.var() / len(u) + prior**2 * of_p.var() / len(p))
+        slope = (good + bad if bad_risk >= -TOLERANCE * error else -bad) + DECAY * weights
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         weights = weights - STEP_SIZE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
