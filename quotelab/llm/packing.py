@@ -15,12 +15,12 @@ but the last fill a sequence each. A null or empty text is one end token.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,9 @@ MERGED = 8
 CARRIED = 4_000
 #: Items that one best-fit pass takes together; longer partitions take several.
 ITEMS = 100_000
-REMEMBERED = 300_000
+#: Words in a generation of remembered ones, and the characters of the longest.
+REMEMBERED = 150_000
+LONGEST_REMEMBERED = 48
 
 
 def default_tokenizer_path() -> str:
@@ -44,29 +46,42 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class WordTokenizer(dict):
+class WordTokenizer:
     """Packed ids of texts by a tokenizer that never joins across white space.
-    The mapping remembers the ids of words between white space."""
 
-    split = staticmethod(regex.compile(r"[^ \t\n\r]+").findall)
+    The ids of words between white space are remembered in two generations. When
+    the newer one is full it replaces the older one, and words move over when they
+    are met again, so common words are never forgotten.
+    """
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.newer: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         for text in texts:
-            words = self.split(text or "")
-            unknown = [word for word in set(words) if word not in self]
-            if unknown:
-                if len(self) > REMEMBERED:
-                    self.clear()
-                    unknown = list(set(words))
-                for word, got in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-                    self[word] = np.array(got.ids, "<u4").tobytes()
-            yield b"".join([self[word] for word in words])
+            words = (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+            ids = list(map(self.newer.get, words))
+            missing = [i for i, found in enumerate(ids) if found is None]
+            if missing:
+                found = self._ids({words[i] for i in missing})
+                for i in missing:
+                    ids[i] = found[words[i]]
+            yield b"".join(ids)
+
+    def _ids(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words that the newer generation lacks."""
+        found = {word: self.older[word] for word in words if word in self.older}
+        new = [word for word in words if word not in found]
+        for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            found[word] = array("I", got.ids).tobytes()
+        if len(self.newer) > REMEMBERED:
+            self.newer, self.older = {}, self.newer
+        self.newer.update((word, ids) for word, ids in found.items() if len(word) <= LONGEST_REMEMBERED)
+        return found
 
 
 @cache
