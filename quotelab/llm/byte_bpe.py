@@ -21,9 +21,11 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -36,9 +38,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-#: Entries kept per worker before a memo starts afresh; they bound memory only.
+#: States kept per worker before the machine starts afresh, and split matches in
+#: each of two generations of remembered ones. They bound memory only.
 MAX_STATES = 250_000
-MAX_PIECES = 300_000
+MAX_PIECES = 150_000
 LONGEST_KEPT_PIECE = 48
 DECODE_BLOCK = 65_536
 
@@ -67,7 +70,9 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
+        # Whether longer tokens begin with these bytes, for all tokens and their beginnings.
+        self.goes_on = dict.fromkeys(ranks, False)
+        self.goes_on.update((token[:i], True) for token in ranks for i in range(1, len(token)))
         self.sides: dict[bytes, tuple[list, list] | None] = {}
         self._restart()
 
@@ -92,9 +97,20 @@ class Transducer:
 
     def _step(self, state: _State, byte: int) -> tuple[_State, list[bytes]]:
         text = state.pending + bytes((byte,))
-        ends = (*state.ends, self._last_token(state, text))
+        last, still_open = None, []
+        for i in state.open:
+            token = text[i:]
+            goes_on = self.goes_on.get(token)
+            if goes_on is None:
+                continue
+            if goes_on:
+                still_open.append(i)
+            if last is None and token in self.ranks and self._may_end(state, i, token):
+                last = token
+        if last is None:
+            raise ValueError("the rank file lacks a single byte or isn't in merge order")
+        ends = (*state.ends, last)
         settled = size = len(text)
-        still_open = [i for i in state.open if text[i:] in self.prefixes]
         # The last boundary that every way to go on has in common.
         for i in still_open:
             while i != settled:
@@ -119,20 +135,18 @@ class Transducer:
             after = self.states[key] = _State(*key, [i - settled for i in begins])
         return after, self._path(ends, settled)
 
-    def _last_token(self, state: _State, text: bytes) -> bytes:
-        """The one token that can end here next to the last token before it."""
-        for i in state.open:
-            token = text[i:]
-            if token in self.ranks and self._sides(token):
-                left = state.ends[i - 1] if i else state.before
-                if left is None:
-                    return token
-                apart = self.apart.get((left, token))
-                if apart is None:
-                    apart = self.apart[left, token] = self._stay_apart(left, token)
-                if apart:
-                    return token
-        raise ValueError("the rank file lacks a single byte or isn't in merge order")
+    def _may_end(self, state: _State, begin: int, token: bytes) -> bool:
+        """Whether `token` stays next to the last token before it. Of all tokens
+        that end at one place, exactly one does."""
+        if not self._sides(token):
+            return False
+        left = state.ends[begin - 1] if begin else state.before
+        if left is None:
+            return True
+        apart = self.apart.get((left, token))
+        if apart is None:
+            apart = self.apart[left, token] = self._stay_apart(left, token)
+        return apart
 
     def _path(self, ends: tuple[bytes, ...], at: int) -> list[bytes]:
         found = []
@@ -180,25 +194,30 @@ class Transducer:
 
 
 class Encoder(dict):
-    """Packed ids of texts. The mapping itself memoises short split matches."""
+    """Packed ids of texts. The mapping itself remembers short split matches; when
+    it is full, those met again are taken over from the older generation."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__()
         self.ranks = ranks
+        self.older: dict[str, bytes] = {}
         self.machine = Transducer(ranks)
         self.split = regex.compile(pattern).findall
 
     def __missing__(self, piece: str) -> bytes:
-        tokens = self.machine.tokens(piece.encode())
-        packed = struct.pack(f"<{len(tokens)}I", *map(self.ranks.__getitem__, tokens))
+        packed = self.older.get(piece)
+        if packed is None:
+            tokens = self.machine.tokens(piece.encode())
+            packed = struct.pack(f"<{len(tokens)}I", *map(self.ranks.__getitem__, tokens))
         if len(piece) <= LONGEST_KEPT_PIECE:
             if len(self) >= MAX_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join([self[piece] for piece in self.split(text)]) if text else b""
+        return b"".join(map(self.__getitem__, self.split(text))) if text else b""
 
 
 class Decoder:
@@ -230,6 +249,19 @@ def _decoder(path: str) -> Decoder:
     return Decoder(read_ranks(path))
 
 
+@contextmanager
+def _uncollected() -> Iterator[None]:
+    """Put off garbage collection: new states are many and stay, and each
+    collection would visit all of them."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 def default_ranks_path() -> str:
     """The rank file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -242,7 +274,8 @@ def encode(text: Column | str, ranks_path: str | None = None, pattern: str = SPL
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
         one = _encoder(ranks_path or default_ranks_path(), pattern).encode
-        return pa.array([one(x.as_py()) for x in texts], pa.binary())
+        with _uncollected():
+            return pa.array([one(x.as_py()) for x in texts], pa.binary())
 
     return encoded(text)
 
