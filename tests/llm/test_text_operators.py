@@ -112,6 +112,21 @@ def test_empty_tables(no_docs):
     assert quality_rules.judge(no_docs, quality_rules.fit(no_docs, labels)).count() == 0
 
 
+def test_full_memories_change_no_ids(monkeypatch, texts):
+    monkeypatch.setattr(packing, "REMEMBERED", 20)
+    monkeypatch.setattr(byte_bpe, "MAX_PIECES", 20)
+    monkeypatch.setattr(byte_bpe, "MAX_STATES", 50)
+    some = [text for text in texts.values() if len(text or "") < 5_000] * 2
+    words = packing.WordTokenizer(packing.default_tokenizer_path())
+    for text, ids in zip(some, words.encode(some), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == words.tokenizer.encode(text or "", add_special_tokens=False).ids
+    ranks = byte_bpe.read_ranks(byte_bpe.default_ranks_path())
+    own = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = byte_bpe.Encoder(ranks)
+    for text in some:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == own.encode_ordinary(text or "")
+
+
 def test_packing_places_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_file(packing.default_tokenizer_path())
     rows = packing.pack(packing.token_pieces(docs)).collect()
