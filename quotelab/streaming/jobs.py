@@ -22,6 +22,12 @@ def _paths(spark: SparkSession, job: str, source: str, root: str | None) -> Stre
     return StreamPaths(root or output_root(spark, "streams", job, source_tag(source)))
 
 
+def _series_paths(spark: SparkSession, job: str, source: str, root: str | None) -> StreamPaths:
+    """Folders of a job that keeps quotes by series. The name tells how its tables
+    are laid out, so that a job never resumes from tables of another layout."""
+    return _paths(spark, f"{job}-parts", source, root)
+
+
 def stream_book_ingest_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the feed into a table, every delivered row exactly once."""
     source = table_path(data_dir, BOOK)
@@ -55,19 +61,19 @@ def stream_market_overview_job(spark: SparkSession, data_dir: str, root: str | N
 def stream_rolling_features_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rolling features maintained from the feed."""
     source = table_path(data_dir, BOOK)
-    return live.rolling_features(spark, source, _paths(spark, "rolling_features", source, root))
+    return live.rolling_features(spark, source, _series_paths(spark, "rolling_features", source, root))
 
 
 def stream_session_features_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bucket regime features maintained from the feed."""
     source = table_path(data_dir, BOOK)
-    return live.session_features(spark, source, _paths(spark, "session_features", source, root))
+    return live.session_features(spark, source, _series_paths(spark, "session_features", source, root))
 
 
 def stream_top_volatile_stocks_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Live top-ten volatility ranking maintained from the feed."""
     source = table_path(data_dir, BOOK)
-    return live.top_volatile_stocks(spark, source, _paths(spark, "top_volatile_stocks", source, root))
+    return live.top_volatile_stocks(spark, source, _series_paths(spark, "top_volatile_stocks", source, root))
 
 
 def stream_liquidity_box_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -91,7 +97,7 @@ def stream_regime_assignments_job(spark: SparkSession, data_dir: str, root: str
     saved with it, and stay the same whenever it resumes.
     """
     source = table_path(data_dir, BOOK)
-    paths = _paths(spark, "regime_assignments", source, root)
+    paths = _series_paths(spark, "regime_assignments", source, root)
     centres = paths.table("centres")
     if not live.exists(spark, f"{centres}/_SUCCESS"):
         R.save_centres(spark, session_clustering(spark, data_dir).centers, centres)

@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +38,11 @@ from quotelab.streaming.merged import MergedTable, added_up, newest
 
 BATCH = "batch_id"
 
+#: How much of the feed one micro-batch takes, in bytes of its files. A batch
+#: takes whole files, at least one. Small files share a batch, because each batch
+#: has a fixed cost and reads the earlier quotes of its series again.
+BATCH_BYTES = 4 << 30
+
 
 def source_schema(spark: SparkSession, source: str) -> T.StructType:
     """The feed's stored schema, checked for the required book columns before
@@ -69,11 +73,12 @@ def _split_file(spark: SparkSession, source: str) -> tuple[str, str | None]:
     return source, None
 
 
-def book_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The feed as a streaming book: fixed, checked schema, widened types."""
+def book_stream(spark: SparkSession, source: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a streaming book: fixed, checked schema, widened types. A batch
+    takes files of up to `max_bytes_per_trigger` (default `BATCH_BYTES`) together."""
     schema = source_schema(spark, source)
     folder, name = _split_file(spark, source)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger or BATCH_BYTES)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     return conform_book(reader.parquet(folder))
@@ -327,29 +332,27 @@ def run_series(
     """Maintain `result` of the rolling features, whose rows belong to a series
     (stock_id, time_id), and return it with the number of batches.
 
-    A batch reads the earlier quotes of its own series only, from the folders of
-    their buckets. `then(table, touched, batch_id)` runs after each batch with
-    the result table and the series that the batch touched.
+    A batch rolls its own series only, and reads their earlier quotes from the
+    parts of the table that hold their buckets. `then(table, touched, batch_id)`
+    runs after each batch with the result table and the series that the batch
+    touched.
     """
     stream = book_stream(spark, source)
-    columns = [c for c in QUOTE_COLUMNS if c in stream.columns]
-    nothing = spark.createDataFrame([], stream.schema).select(columns)
+    # Done on the stream, so that each use of a batch reads these columns only.
+    stream = clean_quotes(stream).select([c for c in QUOTE_COLUMNS if c in stream.columns])
+    nothing = spark.createDataFrame([], stream.schema)
     quotes = MergedTable(spark, paths.table("quotes"), nothing.schema, by=["time_id"])
     schema = T.StructType([*result(rolling.rolling_features(nothing)).schema.fields, T.StructField(BATCH, T.LongType())])
-    results = MergedTable(spark, paths.table("results"), schema, newest("stock_id", "time_id"), by=["time_id"])
+    results = MergedTable(spark, paths.table("results"), schema, newest("stock_id", "time_id"))
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_quotes(batch).select(columns).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            quotes.add(clean, batch_id)
-            # As a table of its own, the list of series has a known size. If it is
-            # small, the planner sends it to all tasks and skips other buckets.
-            touched = clean.select("stock_id", "time_id").distinct().withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            touched.write.mode("overwrite").parquet(paths.table("touched"))
-        finally:
-            clean.unpersist()
+        quotes.add(batch, batch_id)
+        # As a table of its own, the list of series has a known size. If it is
+        # small, the planner sends it to all tasks and skips the other parts.
+        touched = batch.select("stock_id", "time_id").distinct().withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        touched.write.mode("overwrite").parquet(paths.table("touched"))
         touched = spark.read.schema(touched.schema).parquet(paths.table("touched")).where(F.col(BATCH) == batch_id)
-        received = quotes.read(batch_id + 1).join(touched, ["stock_id", "time_id"], "left_semi")
+        received = quotes.matching(batch_id + 1, touched.select("stock_id", "time_id"))
         found = result(rolling.rolling_features(received))
         results.add(found.withColumn(BATCH, F.lit(batch_id).cast("bigint")), batch_id)
         if then is not None:

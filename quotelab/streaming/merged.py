@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FAN = 8
-LEVEL, FOLDER = "merge_level", "merge_folder"
+LEVEL, FOLDER, PART = "merge_level", "merge_folder", "merge_part"
+#: Folders over which the rows of a batch are spread in a table that is searched
+#: by key. Their number doesn't grow with the number of keys.
+PARTS = 64
 
 
 def folders_after(batches: int) -> list[tuple[int, int]]:
@@ -35,7 +38,8 @@ def folders_after(batches: int) -> list[tuple[int, int]]:
 
 class MergedTable:
     """A table whose rows of several batches `merge` turns into fewer rows with
-    the same columns. `by` names columns that get folders of their own."""
+    the same columns. Rows that are equal in the columns `by` lie in the same part
+    of the table, so that `matching` finds them without reading the other parts."""
 
     def __init__(
         self,
@@ -47,18 +51,31 @@ class MergedTable:
     ):
         self.spark, self.path, self.schema, self.merge, self.by = spark, path, schema, merge, list(by)
 
-    def _rows(self, folders: list[tuple[int, int]]) -> DataFrame:
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, F.pmod(F.hash(*self.by), F.lit(PARTS))) if self.by else rows
+
+    def _placed(self, folders: list[tuple[int, int]]) -> DataFrame:
+        """The rows of some folders, with their part."""
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        places = [T.StructField(name, T.IntegerType()) for name in (LEVEL, FOLDER)]
+            return self._with_part(self.spark.createDataFrame([], self.schema))
+        places = [T.StructField(name, T.IntegerType()) for name in (LEVEL, FOLDER, *([PART] if self.by else []))]
         rows = self.spark.read.schema(T.StructType([*self.schema.fields, *places])).parquet(self.path)
         place = F.col(LEVEL) * FAN + F.col(FOLDER)
-        return rows.where(place.isin([level * FAN + folder for level, folder in folders])).select(self.schema.names)
+        return rows.where(place.isin([level * FAN + folder for level, folder in folders])).drop(LEVEL, FOLDER)
+
+    def _rows(self, folders: list[tuple[int, int]]) -> DataFrame:
+        return self._placed(folders).select(self.schema.names)
 
     def read(self, batches: int) -> DataFrame:
         """The merged rows of the first `batches` batches."""
         return self.merge(self._rows(folders_after(batches)))
 
+    def matching(self, batches: int, keys: DataFrame) -> DataFrame:
+        """The merged rows of the first `batches` batches that have one of the
+        `keys` in their columns; the columns `by` are among those."""
+        keys = self._with_part(keys)
+        return self.merge(self._placed(folders_after(batches)).join(keys, keys.columns, "left_semi").select(self.schema.names))
+
     def parts(self, batches: int) -> DataFrame:
         """The same rows as they were written, not merged yet."""
         return self._rows(folders_after(batches))
@@ -71,9 +88,10 @@ class MergedTable:
         rows = rows.select(self.schema.names)
         if full:
             rows = self.merge(self._rows(full).unionByName(rows))
-        if self.by:
-            rows = rows.hint("rebalance", *self.by)
-        rows.write.mode("overwrite").partitionBy(*self.by).parquet(f"{self.path}/{LEVEL}={level}/{FOLDER}={folder}")
+        parts = [PART] if self.by else []
+        if parts:
+            rows = self._with_part(rows).hint("rebalance", PART)
+        rows.write.mode("overwrite").partitionBy(*parts).parquet(f"{self.path}/{LEVEL}={level}/{FOLDER}={folder}")
 
 
 def added_up(*by: str) -> Callable[[DataFrame], DataFrame]:

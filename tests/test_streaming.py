@@ -37,8 +37,10 @@ def book(spark, data_root):
 
 @pytest.fixture
 def few_folders(monkeypatch):
-    """Merge after every second batch, so that a short feed reaches three levels."""
+    """One file a batch and a merge after every second batch, so that a short feed
+    reaches three levels."""
     monkeypatch.setattr(merged, "FAN", 2)
+    monkeypatch.setattr(live, "BATCH_BYTES", 1)
 
 
 @pytest.fixture
@@ -143,6 +145,29 @@ def test_a_late_row_rewrites_only_its_own_series(spark, book, tmp_path):
     assert _canon(found) == _canon(rolling_features(clean))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        lambda *feed: live.regime_assignments(*feed, [(0.0, 0.0, 0.0), (1.0, 1.0, 1.0)]),
+    ],
+)
+def test_small_files_share_a_batch(spark, book, tmp_path, query):
+    feed, paths = str(tmp_path / "feed"), StreamPaths(str(tmp_path / "live"))
+    book.repartition(5).write.parquet(feed)
+    query(spark, feed, paths)
+    assert len([f for f in os.listdir(f"{paths.checkpoint}/commits") if f.isdigit()]) == 1
+
+
+def test_folders_do_not_grow_with_the_number_of_buckets(spark, book, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged, "PARTS", 4)
+    feed, paths = str(tmp_path / "feed"), StreamPaths(str(tmp_path / "live"))
+    many = book.limit(300).withColumn("time_id", F.col("seq"))
+    many.coalesce(1).write.parquet(feed)
+    assert _canon(live.rolling_features(spark, feed, paths)) == _canon(rolling_features(clean_quotes(many)))
+    for table in ("quotes", "results"):
+        assert len([d for d, _, files in os.walk(paths.table(table)) if any(f.endswith(".parquet") for f in files)]) <= 4
+
+
 def test_regimes_follow_changed_features(spark, data_root, book, delivered):
     centres = plans.session_clustering(spark, f"{data_root}/sf0.001").centers
     found = delivered(lambda feed, paths: live.regime_assignments(spark, feed, paths, centres))
