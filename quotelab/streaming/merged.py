@@ -68,7 +68,9 @@ class MergedTable:
 
     def read(self, batches: int) -> DataFrame:
         """The merged rows of the first `batches` batches."""
-        return self.merge(self._rows(folders_after(batches)))
+        folders = folders_after(batches)
+        rows = self._rows(folders)
+        return rows if len(folders) == 1 else self.merge(rows)  # one folder is merged already
 
     def matching(self, batches: int, keys: DataFrame) -> DataFrame:
         """The merged rows of the first `batches` batches that have one of the

@@ -150,6 +150,7 @@ def test_a_late_row_rewrites_only_its_own_series(spark, book, tmp_path):
     [
         lambda *feed: live.regime_assignments(*feed, [(0.0, 0.0, 0.0), (1.0, 1.0, 1.0)]),
         live.session_features,
+        live.rolling_features,
     ],
 )
 def test_small_files_share_a_batch(spark, book, tmp_path, query):
