@@ -17,6 +17,7 @@ Two implementations are offered:
   Only the first rows of a chunk have a frame that reaches into earlier ones.
   They are computed again from the first and last rows of all chunks of the
   series, a few rows per chunk. Results are those of the plain window.
+  Where all series are known to be short, leaving them whole saves that work.
 """
 
 from __future__ import annotations
@@ -99,11 +100,18 @@ def _stats(frame: Window, lag_window: Window) -> list[Column]:
     ]
 
 
+def _with_change(rolled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All result columns, with the price change from the previous mid price."""
+    return rolled.withColumn("price_change", F.col("mid_price") - F.col("prev_mid_price")).select(
+        *keys, *ROLLING_COLUMNS
+    )
+
+
 def rolling_features(
     clean: DataFrame,
     n: int = DEFAULT_FRAME,
     tiebreak: Sequence[str] = ("seq",),
-    chunk_seconds: int = CHUNK_SECONDS,
+    chunk_seconds: int | None = CHUNK_SECONDS,
     apart: Sequence[str] = (),
 ) -> DataFrame:
     """One row per clean quote: spread, mid price, rolling spread and mid
@@ -113,6 +121,7 @@ def rolling_features(
     Copies of a quote are observations like any other. Quotes that tie in all
     ordering columns are taken by spread, then mid price. Quotes that differ in
     the columns `apart` form series of their own; these columns are returned too.
+    Without `chunk_seconds`, series stay whole, each in one task.
     """
     if n < 1:
         raise ValueError("frame size must be at least 1")
@@ -123,12 +132,18 @@ def rolling_features(
         *keys,
         qc.spread().alias("spread"),
         qc.mid_price().alias("mid_price"),
-        F.floor(F.col("seconds_in_bucket") / chunk_seconds).alias("_chunk"),
     )
+    order = ["seconds_in_bucket", *tb, "spread", "mid_price"]
+    if chunk_seconds is None:
+        # Buckets first: there are more of them than instruments, so the sort
+        # mostly decides by its first column.
+        whole = Window.partitionBy(*reversed(series)).orderBy(*order)
+        return _with_change(quotes.select("*", *_stats(whole.rowsBetween(-(n - 1), 0), whole)), keys)
+    quotes = quotes.withColumn("_chunk", F.floor(F.col("seconds_in_bucket") / chunk_seconds))
     # Rows at the start of a chunk that look back past it: `lag` needs one
     # earlier row even where the frame needs none.
     edge = max(n - 1, 1)
-    within = Window.partitionBy(*series, "_chunk").orderBy("seconds_in_bucket", *tb, "spread", "mid_price")
+    within = Window.partitionBy(*series, "_chunk").orderBy(*order)
     local = quotes.select(
         "*",
         *_stats(within.rowsBetween(-(n - 1), 0), within),
@@ -143,6 +158,4 @@ def rolling_features(
     rolled = local.filter(F.col("_i") > edge).select(*columns).union(
         edges.filter(F.col("_i") <= edge).select(*columns)
     )
-    return rolled.withColumn("price_change", F.col("mid_price") - F.col("prev_mid_price")).select(
-        *keys, *ROLLING_COLUMNS
-    )
+    return _with_change(rolled, keys)

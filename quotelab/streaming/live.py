@@ -298,6 +298,15 @@ def sample_fixed_size(spark: SparkSession, source: str, paths: StreamPaths, n: i
 #: What the rolling windows need of a quote.
 QUOTE_COLUMNS = ("seq", "stock_id", "time_id", "seconds_in_bucket", "bid_price1", "ask_price1")
 
+#: Series of up to so many quotes are rolled whole. If a batch touches a longer
+#: one, its series are cut into chunks, which takes longer but spreads them.
+WHOLE_SERIES = 100_000
+
+
+def _largest(counts: DataFrame) -> int:
+    """The greatest `n`, 0 without rows."""
+    return counts.agg(F.max("n")).first()[0] or 0
+
 
 def _series_sums(frame: DataFrame) -> DataFrame:
     """Per series: sums and counts of the three metrics, which combine exactly
@@ -349,11 +358,14 @@ def run_series(
         quotes.add(batch, batch_id)
         # As a table of its own, the list of series has a known size. If it is
         # small, the planner sends it to all tasks and skips the other parts.
-        touched = batch.select("stock_id", "time_id").distinct().withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        touched = batch.groupBy(*rolling.SERIES).agg(F.count("*").alias("n")).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         touched.write.mode("overwrite").parquet(paths.table("touched"))
         touched = spark.read.schema(touched.schema).parquet(paths.table("touched")).where(F.col(BATCH) == batch_id)
-        received = quotes.matching(batch_id + 1, touched.select("stock_id", "time_id"))
-        found = result(rolling.rolling_features(received))
+        keys = touched.select(*rolling.SERIES)
+        earlier = quotes.matching(batch_id, keys).groupBy(*rolling.SERIES).agg(F.count("*").alias("n"))
+        short = _largest(touched) + _largest(earlier) <= WHOLE_SERIES
+        received = quotes.matching(batch_id + 1, keys)
+        found = result(rolling.rolling_features(received, chunk_seconds=None if short else rolling.CHUNK_SECONDS))
         results.add(found.withColumn(BATCH, F.lit(batch_id).cast("bigint")), batch_id)
         if then is not None:
             then(results, touched, batch_id)

@@ -91,3 +91,11 @@ def test_summaries_expected(spark):
     assert _close(sessions[5]["mean_spread"], 2.47) and _close(sessions[5]["mean_volatility"], 1.808377)
     complete = {r["time_id"] for r in S.complete_sessions(S.session_features(frame)).collect()}
     assert complete == {5, 11}
+
+
+def test_whole_series_take_one_window_step(spark):
+    clean = _random_book(spark)
+    whole = R.rolling_features(clean, chunk_seconds=None)
+    assert whole._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+    cut = R.rolling_features(clean, chunk_seconds=30)
+    assert whole.exceptAll(cut).count() == cut.exceptAll(whole).count() == 0

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotelab.operators import explore
+from quotelab.operators import explore, rolling
 from quotelab.operators import profile as P
 from quotelab.operators import regimes as R
 from quotelab.operators import summary as S
@@ -161,6 +161,23 @@ def test_small_files_share_a_batch(spark, book, tmp_path, query):
     assert len([f for f in os.listdir(f"{paths.checkpoint}/commits") if f.isdigit()]) == 1
 
 
+@pytest.mark.parametrize("longest,chunks", [(100_000, [None]), (1, [120])])
+def test_only_long_series_are_cut_into_chunks(spark, book, tmp_path, monkeypatch, longest, chunks):
+    used, rolled = [], rolling.rolling_features
+
+    def noted(quotes, chunk_seconds=120):
+        used.append(chunk_seconds)
+        return rolled(quotes, chunk_seconds=chunk_seconds)
+
+    monkeypatch.setattr(live, "WHOLE_SERIES", longest)
+    monkeypatch.setattr(rolling, "rolling_features", noted)
+    feed = str(tmp_path / "feed")
+    book.coalesce(1).write.parquet(feed)
+    found = live.session_features(spark, feed, StreamPaths(str(tmp_path / "live")))
+    assert used[1:] == chunks  # the first call only finds the schema
+    assert _canon(found) == _canon(S.session_features(rolled(clean_quotes(book))))
+
+
 def test_folders_do_not_grow_with_the_number_of_buckets(spark, book, tmp_path, monkeypatch):
     monkeypatch.setattr(merged, "PARTS", 4)
     feed, paths = str(tmp_path / "feed"), StreamPaths(str(tmp_path / "live"))
