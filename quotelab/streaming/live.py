@@ -362,9 +362,10 @@ def run_series(
         touched.write.mode("overwrite").parquet(paths.table("touched"))
         touched = spark.read.schema(touched.schema).parquet(paths.table("touched")).where(F.col(BATCH) == batch_id)
         keys = touched.select(*rolling.SERIES)
-        earlier = quotes.matching(batch_id, keys).groupBy(*rolling.SERIES).agg(F.count("*").alias("n"))
-        short = _largest(touched) + _largest(earlier) <= WHOLE_SERIES
-        received = quotes.matching(batch_id + 1, keys)
+        earlier = quotes.matching(batch_id, keys)
+        counts = earlier.groupBy(*rolling.SERIES).agg(F.count("*").alias("n"))
+        short = _largest(touched) + _largest(counts) <= WHOLE_SERIES
+        received = batch.unionByName(earlier)
         found = result(rolling.rolling_features(received, chunk_seconds=None if short else rolling.CHUNK_SECONDS))
         results.add(found.withColumn(BATCH, F.lit(batch_id).cast("bigint")), batch_id)
         if then is not None:

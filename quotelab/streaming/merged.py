@@ -57,7 +57,8 @@ class MergedTable:
     def _placed(self, folders: list[tuple[int, int]]) -> DataFrame:
         """The rows of some folders, with their part."""
         if not folders:
-            return self._with_part(self.spark.createDataFrame([], self.schema))
+            # The planner knows that nothing passes this filter, and runs no tasks.
+            return self._with_part(self.spark.createDataFrame([], self.schema).where(F.lit(False)))
         places = [T.StructField(name, T.IntegerType()) for name in (LEVEL, FOLDER, *([PART] if self.by else []))]
         rows = self.spark.read.schema(T.StructType([*self.schema.fields, *places])).parquet(self.path)
         place = F.col(LEVEL) * FAN + F.col(FOLDER)

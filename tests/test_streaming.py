@@ -178,6 +178,21 @@ def test_only_long_series_are_cut_into_chunks(spark, book, tmp_path, monkeypatch
     assert _canon(found) == _canon(S.session_features(rolled(clean_quotes(book))))
 
 
+def test_a_batch_is_not_read_back_from_the_stored_quotes(spark, book, tmp_path, monkeypatch):
+    read, rolled = [], rolling.rolling_features
+
+    def noted(quotes, **options):
+        read.append([r[0] for r in quotes.select(F.input_file_name()).distinct().collect()])
+        return rolled(quotes, **options)
+
+    monkeypatch.setattr(rolling, "rolling_features", noted)
+    feed, paths = str(tmp_path / "feed"), StreamPaths(str(tmp_path / "live"))
+    book.coalesce(1).write.parquet(feed)
+    found = live.top_volatile_stocks(spark, feed, paths)
+    assert read[1] and all("/feed/" in file for file in read[1])
+    assert _canon(found) == _canon(S.top_volatile_stocks(S.stock_summary(rolled(clean_quotes(book)))))
+
+
 def test_folders_do_not_grow_with_the_number_of_buckets(spark, book, tmp_path, monkeypatch):
     monkeypatch.setattr(merged, "PARTS", 4)
     feed, paths = str(tmp_path / "feed"), StreamPaths(str(tmp_path / "live"))
