@@ -127,6 +127,21 @@ def test_full_memories_change_no_ids(monkeypatch, texts):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == own.encode_ordinary(text or "")
 
 
+def test_new_words_are_merged_together_as_the_tokenizer_would():
+    rng = random.Random(5)
+    # Made-up words of plain, accented and rarer characters.
+    plain = [c for c in map(chr, range(33, 0x180)) if c.isprintable() and c != "'"]
+    rare = [*plain, *"' \n\x0b\x85\xa0\u0301\u2019ΣİǅȺ１漢", "'s", "<|endoftext|>"]
+    some = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for letters in (plain, rare, "abein") for _ in range(300)]
+    some += ["a" * n for n in range(60)]
+    words = packing.WordTokenizer(packing.default_tokenizer_path())
+    for text, ids in zip(some, words.encode(some), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    words.remembered.clear()
+    list(words.encode(["Unheardofly Wörtchen, 1234!"]))
+    assert not words.remembered, "only rare characters need the tokenizer itself"
+
+
 def test_packing_places_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_file(packing.default_tokenizer_path())
     rows = packing.pack(packing.token_pieces(docs)).collect()
