@@ -6,9 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelab.llm.components import components
-from quotelab.llm.jaccard_join import _signed, near_duplicates
+from quotelab.llm.jaccard_join import _first_meetings, _signed, near_duplicates
 
 
 def shingles(text: str | None, size: int) -> frozenset:
@@ -71,6 +72,21 @@ def test_very_short_texts_are_no_candidates(spark):
     assert _signed(spark.createDataFrame(texts, "text string"), 3, 90).count() == 0
 
 
+def test_sets_with_many_common_signatures_meet_few_times(spark):
+    draw = random.Random(2)
+    signatures = {key: {s for s in range(300) if draw.random() < 0.5} for key in range(12)} | {12: {300}, 13: {299, 300}}
+    rows = [(s, key, key // 2) for key, own in signatures.items() for s in own]
+
+    def members(placed, end):
+        own = [F.col(c).alias(f"{c}_{end}") for c in ("group", "earlier")]
+        return placed.select("signature", F.lit(0).alias("level"), F.col("key").alias(end), *own)
+
+    met = [(r.a, r.b) for r in _first_meetings(spark.createDataFrame(rows, "signature long, key long, group long"), members).collect()]
+    want = {(a, b) for a in signatures for b in signatures if a // 2 < b // 2 and signatures[a] & signatures[b]}
+    assert set(met) == want
+    assert len(met) < 5 * len(want), "they share about 75 signatures each"
+
+
 def test_no_documents(no_docs):
     assert near_duplicates(no_docs).count() == 0
 
