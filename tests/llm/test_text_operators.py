@@ -67,6 +67,22 @@ def test_bpe_transducer_on_random_bytes():
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == own.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("kept", [30, 150_000])
+def test_new_words_are_read_together(monkeypatch, kept):
+    monkeypatch.setattr(byte_bpe, "MAX_PIECES", kept)
+    monkeypatch.setattr(byte_bpe, "TOGETHER", 3_000)
+    ranks = byte_bpe.read_ranks(byte_bpe.default_ranks_path())
+    own = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw = random.Random(4)
+    # Made-up words of all lengths, with suffixes, digits and characters of several planes.
+    word = lambda: "".join(draw.choices("aeinorstTHé日𝒳👍'5²_-\u00a0\x1c", k=draw.randint(1, 30)))
+    made_up = [draw.choice([" ", "  ", "\n", " \n "]).join(word() for _ in range(200)) for _ in range(20)]
+    encoder = byte_bpe.Encoder(ranks)
+    for found, text in zip(encoder.encode_all([None, "", *made_up]), ["", "", *made_up], strict=True):
+        assert np.frombuffer(found, "<u4").tolist() == own.encode_ordinary(text)
+    assert len(encoder.machine.states) == 1  # no word needed states of its own
+
+
 def test_decoding_keeps_characters_that_span_blocks():
     ranks = byte_bpe.read_ranks(byte_bpe.default_ranks_path())
     ids = byte_bpe.Encoder(ranks).encode("👍🏽 日本語")
